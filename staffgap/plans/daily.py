@@ -86,25 +86,43 @@ def with_titles(df: DataFrame, feeds: CleanFeeds, rules: StaffingRules) -> DataF
     return staffing.resolve_nominal_fte(df, rules)
 
 
-def with_fte(df: DataFrame, feeds: CleanFeeds, rules: StaffingRules) -> DataFrame:
-    """Chosen leave, override, flags and actual FTE."""
-    chosen = choose_leave(_identified(feeds.leaves, rules), rules.as_of)
-    df = staffing.attach_leave(df, chosen)
-    df = staffing.attach_override(df, _identified(feeds.overrides, rules))
+def with_fte(
+    df: DataFrame,
+    feeds: CleanFeeds,
+    rules: StaffingRules,
+    chosen: DataFrame | None = None,
+    overrides: DataFrame | None = None,
+) -> DataFrame:
+    """Chosen leave, override, flags and actual FTE.
+
+    ``chosen`` and ``overrides`` replace the ones derived from the feeds,
+    for callers that maintain them incrementally.
+    """
+    if chosen is None:
+        chosen = choose_leave(_identified(feeds.leaves, rules), rules.as_of)
+    if overrides is None:
+        overrides = feeds.overrides
+    df = staffing.attach_leave(df, _identified(chosen, rules))
+    df = staffing.attach_override(df, _identified(overrides, rules))
     return staffing.apply_fte_rules(df, rules)
 
 
 ROSTER_COLUMNS = ["source_row", "person_id", "store_label", "store_key", "roster_title"]
 
 
-def person_fte(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+def person_fte(
+    feeds: CleanFeeds,
+    rules: StaffingRules = DEFAULT_RULES,
+    chosen: DataFrame | None = None,
+    overrides: DataFrame | None = None,
+) -> DataFrame:
     """One row per roster row and matched store, with its actual FTE and
     ``weight``: how many rows it becomes once every hire and termination
     record is attached (at least one each)."""
     hires, terminations = employment_records(feeds, rules)
     df = staffing.attach_store(feeds.roster, feeds.budget)
     df = with_titles(df, feeds, rules)
-    df = with_fte(df, feeds, rules)
+    df = with_fte(df, feeds, rules, chosen, overrides)
     df = df.join(record_counts(hires, "hire_records"), "person_id", "left")
     df = df.join(record_counts(terminations, "termination_records"), "person_id", "left")
     weight = F.greatest(F.coalesce("hire_records", F.lit(0)), F.lit(1)) * F.greatest(
