@@ -1,7 +1,10 @@
 """Date parsing for exports whose dates arrive as free text.
 
 Each value is parsed on its own against an explicit list of layouts, so the
-result never depends on what other rows look like.
+result never depends on what other rows look like. One regular expression
+match isolates the date (and time) text; the fields are then split and
+assembled with ``try_make_timestamp_ntz``, which gives NULL for impossible
+dates such as 31/02.
 """
 
 from __future__ import annotations
@@ -11,47 +14,40 @@ from pyspark.sql import functions as F
 
 from staffgap.functions.text import _col
 
-_TIME = r"(?:[ T]+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]{1,6})?))?)?"
-_ISO = r"^(?U)\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\s*$"
-# Two 1-2 digit fields and a year, with one separator used twice.
-_SLASHED = r"^(?U)\s*([0-9]{1,2})(/)([0-9]{1,2})/([0-9]{4})" + _TIME + r"\s*$"
-_ANY_SEP = r"^(?U)\s*([0-9]{1,2})([/.-])([0-9]{1,2})\2([0-9]{4})" + _TIME + r"\s*$"
+_TIME = r"(?:[ T]+([0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?"
+# Two 1-2 digit fields and a year with one separator used twice, or ISO.
+_ANY_SEP = r"^(?U)\s*([0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})" + _TIME + r"\s*$"
+# Slashes only, or ISO.
+_SLASHED = r"^(?U)\s*([0-9]{1,2}(/)[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})" + _TIME + r"\s*$"
 
 
-def _part(c: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(c, pattern, group), F.lit("")).try_cast("int")
+def _fields(c: Column, pattern: str):
+    """The three date fields, in written order, and whether the year is first."""
+    core = F.regexp_extract(c, pattern, 1)
+    parts = F.split(F.translate(core, "/.", "--"), "-")
+    first, second, third = (F.get(parts, i).try_cast("int") for i in range(3))
+    year_first = F.length(F.get(parts, 0)) == 4
+    return first, second, third, year_first
 
 
-def _seconds(c: Column, pattern: str, group: int) -> Column:
-    return F.coalesce(
-        F.nullif(F.regexp_extract(c, pattern, group), F.lit("")).try_cast("decimal(8,6)"),
-        F.lit(0).cast("decimal(8,6)"),
-    )
+def _time_fields(c: Column, pattern: str):
+    parts = F.split(F.regexp_extract(c, pattern, 3), ":")
+    hour = F.coalesce(F.get(parts, 0).try_cast("int"), F.lit(0))
+    minute = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(0))
+    second = F.coalesce(F.get(parts, 2).try_cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)"))
+    return hour, minute, second
 
 
-def _timestamp(year, month, day, hour, minute, second) -> Column:
+def _stamp(year, month, day, hour=None, minute=None, second=None) -> Column:
+    zero = F.lit(0)
     return F.try_make_timestamp_ntz(
-        year, month, day, F.coalesce(hour, F.lit(0)), F.coalesce(minute, F.lit(0)), second
+        year, month, day,
+        zero if hour is None else hour,
+        zero if minute is None else minute,
+        zero.cast("decimal(8,6)") if second is None else second,
     )
 
 
-def _iso(c: Column, keep_time: bool) -> Column:
-    p = _ISO
-    hour = _part(c, p, 4) if keep_time else F.lit(0)
-    minute = _part(c, p, 5) if keep_time else F.lit(0)
-    second = _seconds(c, p, 6) if keep_time else F.lit(0).cast("decimal(8,6)")
-    return _timestamp(_part(c, p, 1), _part(c, p, 2), _part(c, p, 3), hour, minute, second)
-
-
-def _two_field(c: Column, pattern: str, day_first: bool, keep_time: bool) -> Column:
-    first, second_field, year = _part(c, pattern, 1), _part(c, pattern, 3), _part(c, pattern, 4)
-    day, month = (first, second_field) if day_first else (second_field, first)
-    hour = _part(c, pattern, 5) if keep_time else F.lit(0)
-    minute = _part(c, pattern, 6) if keep_time else F.lit(0)
-    second = _seconds(c, pattern, 7) if keep_time else F.lit(0).cast("decimal(8,6)")
-    return _timestamp(year, month, day, hour, minute, second)
-
-
 def to_date_dayfirst(c) -> Column:
     """Day-first date: ``d/M/yyyy``, ``d-M-yyyy``, ``d.M.yyyy`` or ``yyyy-MM-dd``.
 
@@ -60,11 +56,9 @@ def to_date_dayfirst(c) -> Column:
     ``indefinido``, ``''``) gives NULL.
     """
     s = _col(c).cast("string")
-    return F.coalesce(
-        _two_field(s, _ANY_SEP, day_first=True, keep_time=False),
-        _two_field(s, _ANY_SEP, day_first=False, keep_time=False),
-        _iso(s, keep_time=False),
-    ).cast("date")
+    a, b, y, year_first = _fields(s, _ANY_SEP)
+    parsed = F.when(year_first, _stamp(a, b, y)).otherwise(F.coalesce(_stamp(y, b, a), _stamp(y, a, b)))
+    return parsed.cast("date")
 
 
 def to_timestamp_monthfirst(c) -> Column:
@@ -75,10 +69,10 @@ def to_timestamp_monthfirst(c) -> Column:
     is tried, so ``13/02/2026`` still parses. Anything else gives NULL.
     """
     s = _col(c).cast("string")
-    return F.coalesce(
-        _iso(s, keep_time=True),
-        _two_field(s, _SLASHED, day_first=False, keep_time=True),
-        _two_field(s, _SLASHED, day_first=True, keep_time=True),
+    a, b, y, year_first = _fields(s, _SLASHED)
+    h, mi, sec = _time_fields(s, _SLASHED)
+    return F.when(year_first, _stamp(a, b, y, h, mi, sec)).otherwise(
+        F.coalesce(_stamp(y, a, b, h, mi, sec), _stamp(y, b, a, h, mi, sec))
     )
 
 

@@ -24,7 +24,7 @@ from staffgap.functions import (
     to_number_comma,
     to_timestamp_monthfirst,
 )
-from staffgap.operators.relational import filter_pattern, filter_range, keep_last
+from staffgap.operators.relational import filter_pattern, filter_range, keep_computed, keep_last
 
 DEFAULT_RULES = StaffingRules()
 
@@ -165,17 +165,19 @@ def clean_titles(raw: DataFrame) -> DataFrame:
 
 
 def typed_leaves(raw: DataFrame) -> DataFrame:
-    """Every leave row typed, including those without a usable start."""
-    start = to_date_dayfirst(F.col("fecha_inicio"))
-    end = to_date_dayfirst(F.col("fecha_fin"))
-    return raw.select(
+    """Every leave row typed, including those without a usable start.
+
+    Dates are parsed in one projection and the duration computed from the
+    parsed columns in the next, so each text is parsed once.
+    """
+    parsed = raw.select(
         "source_row",
         normalize_id(F.col("rut")).alias("person_id"),
         normalize_text(F.col("tipo_permiso")).alias("leave_type"),
-        start.alias("start_date"),
-        end.alias("end_date"),
-        inclusive_days(start, end).alias("duration_days"),
+        to_date_dayfirst(F.col("fecha_inicio")).alias("start_date"),
+        to_date_dayfirst(F.col("fecha_fin")).alias("end_date"),
     )
+    return parsed.withColumn("duration_days", inclusive_days("start_date", "end_date"))
 
 
 def clean_leaves(raw: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ def clean_leaves(raw: DataFrame) -> DataFrame:
 
     A missing or unparseable end means open-ended, with NULL duration.
     """
-    return typed_leaves(raw).where(F.col("start_date").isNotNull())
+    return keep_computed(typed_leaves(raw), F.col("start_date").isNotNull())
 
 
 def clean_title_map(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:

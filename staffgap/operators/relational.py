@@ -67,3 +67,16 @@ def decimals_to_double(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows meeting ``condition`` over columns ``df`` has just computed.
+
+    A plain ``where`` is pushed below the projection that computes those
+    columns, and below any redistribution before it, so an expensive
+    expression such as a free-text date parse would run twice and in the
+    scan's tasks. Passing each row through a generator keeps the condition
+    above the projection, where it reads the computed column.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))

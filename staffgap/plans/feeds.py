@@ -45,7 +45,7 @@ def clean_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_leaves(spark: SparkSession, root: str) -> DataFrame:
     """Typed leave register."""
-    return clean.clean_leaves(read_table(spark, root, t.LEAVES))
+    return clean.clean_leaves(read_table(spark, root, t.LEAVES, spread=True))
 
 
 def clean_title_map(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:

@@ -15,7 +15,7 @@ DEFAULT_RULES = StaffingRules()
 
 
 def _leaves(spark: SparkSession, root: str) -> DataFrame:
-    return clean.clean_leaves(read_table(spark, root, t.LEAVES))
+    return clean.clean_leaves(read_table(spark, root, t.LEAVES, spread=True))
 
 
 def leave_flags(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
@@ -63,12 +63,12 @@ def approx_leave_duration_quantiles(
 
 def leave_type_classification(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Every free-text leave type with its count and rule flags."""
-    return ops.leave_type_classification(read_table(spark, root, t.LEAVES), rules)
+    return ops.leave_type_classification(read_table(spark, root, t.LEAVES, spread=True), rules)
 
 
 def leave_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write flagged leave rows with their first problem to a quarantine
     table and return the table as written."""
     output = output or run_folder(spark, "leave_quarantine")
-    ops.leave_quarantine(read_table(spark, root, t.LEAVES)).write.mode("error").parquet(output)
+    ops.leave_quarantine(read_table(spark, root, t.LEAVES, spread=True)).write.mode("error").parquet(output)
     return spark.read.parquet(output)

@@ -26,23 +26,28 @@ ID_COLUMNS = (
 REPEAT_TABLES = (t.ROSTER, t.HR_MASTER, t.HIRES, t.TERMINATIONS, t.LEAVES, t.BUDGET)
 
 
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The leave register is large and its IDs are parsed, so spread it."""
+    return read_table(spark, root, name, spread=name == t.LEAVES)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def blank_id_rows(spark: SparkSession, root: str) -> DataFrame:
     """Blank and NULL person IDs per feed, and how concentrated IDs are."""
-    return _union([ops.id_profile(read_table(spark, root, name), name, col) for name, col in ID_COLUMNS])
+    return _union([ops.id_profile(_read(spark, root, name), name, col) for name, col in ID_COLUMNS])
 
 
 def duplicate_export_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeated in full within each export."""
-    return _union([ops.full_row_repeats(read_table(spark, root, name), name) for name in REPEAT_TABLES])
+    return _union([ops.full_row_repeats(_read(spark, root, name), name) for name in REPEAT_TABLES])
 
 
 def cross_feed_id_coverage(spark: SparkSession, root: str) -> DataFrame:
     """For each roster person, rows carrying their ID in every other feed."""
-    return ops.cross_feed_id_coverage(*[read_table(spark, root, name) for name, _ in ID_COLUMNS])
+    return ops.cross_feed_id_coverage(*[_read(spark, root, name) for name, _ in ID_COLUMNS])
 
 
 def people_missing_from_hr_master(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,27 @@ EXPORT_FILES = "export_files"
 SHEET_CELLS = "sheet_cells"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    With ``spread``, a table whose files give fewer splits than the cluster
+    has cores is redistributed first (see :func:`spread_rows`).
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when the source yields fewer splits, as a single
+    large row group does. Parsing free-text dates and IDs is CPU-bound, so
+    it should not run in one task. Sources already split finer, as large
+    tables are, are returned unchanged and cost no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 @dataclass(frozen=True)
@@ -45,7 +63,7 @@ def read_feeds(spark: SparkSession, root: str) -> RawFeeds:
         hr_master=read_table(spark, root, HR_MASTER),
         hires=read_table(spark, root, HIRES),
         terminations=read_table(spark, root, TERMINATIONS),
-        leaves=read_table(spark, root, LEAVES),
+        leaves=read_table(spark, root, LEAVES, spread=True),
         budget=read_table(spark, root, BUDGET),
         title_map=read_table(spark, root, TITLE_MAP),
         composition=read_table(spark, root, COMPOSITION),
