@@ -22,14 +22,14 @@ def unmapped_titles(df: DataFrame) -> DataFrame:
 
 def unmapped_title_counts(df: DataFrame, weight: str | None = "weight") -> DataFrame:
     """Person rows per unmapped title."""
-    return unmapped_titles(df).groupBy("title").agg(F.sum(_w(weight)).cast("long").alias("count"))
+    return unmapped_titles(df).groupBy("title").agg(F.sum(_w(weight)).cast("long").alias("rows"))
 
 
 def top_unmapped_titles(df: DataFrame, k: int = 20, weight: str | None = "weight") -> DataFrame:
     """The ``k`` most frequent unmapped titles, ties by title."""
     counts = unmapped_title_counts(df, weight)
-    ranked = counts.orderBy(F.col("count").desc(), F.col("title").asc()).limit(k)
-    return _with_rank(ranked, [F.col("count").desc(), F.col("title").asc()])
+    ranked = counts.orderBy(F.col("rows").desc(), F.col("title").asc()).limit(k)
+    return _with_rank(ranked, [F.col("rows").desc(), F.col("title").asc()])
 
 
 def _with_rank(df: DataFrame, order) -> DataFrame:
@@ -44,13 +44,13 @@ def value_counts(df: DataFrame, col: str, weight: str | None = "weight") -> Data
     return (
         df.where(F.col(col).isNotNull())
         .groupBy(col)
-        .agg(F.sum(_w(weight)).cast("long").alias("count"))
+        .agg(F.sum(_w(weight)).cast("long").alias("rows"))
     )
 
 
 def top_values(df: DataFrame, col: str, k: int = 15, weight: str | None = "weight") -> DataFrame:
     """The ``k`` most frequent values of ``col``, ties by ascending value."""
-    order = [F.col("count").desc(), F.col(col).asc()]
+    order = [F.col("rows").desc(), F.col(col).asc()]
     return _with_rank(value_counts(df, col, weight).orderBy(*order).limit(k), order)
 
 
@@ -72,7 +72,7 @@ def describe_measure(df: DataFrame, col: str, weight: str | None = "weight") ->
     variance = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1)
     return agg.select(
         F.lit(col).alias("measure"),
-        F.col("n").cast("long").alias("count"),
+        F.col("n").cast("long").alias("rows"),
         mean.alias("mean"),
         F.when(F.col("n") > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("std"),
         "min",

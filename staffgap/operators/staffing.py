@@ -141,3 +141,31 @@ def store_pivot(summary: DataFrame) -> DataFrame:
         F.sum("actual_fte").alias("actual_fte"),
         F.sum("authorized_fte").alias("authorized_fte"),
     )
+
+
+def store_absence(people: DataFrame, budget: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Per staffed store: people whose chosen leave is current, by category,
+    and the FTE that long medical leaves take away (weighted like the summary).
+
+    ``people`` is the weighted person table with leave, override and FTE
+    columns.
+    """
+    current = F.coalesce(F.col("is_current"), F.lit(False))
+    medical = current & is_medical("leave_type", rules)
+    vacation = current & ~is_medical("leave_type", rules) & is_vacation("leave_type", rules)
+    other = current & ~is_medical("leave_type", rules) & ~is_vacation("leave_type", rules)
+    long_leave = medical & (F.col("duration_days") > rules.max_leave_days)
+    lost = F.when(long_leave & F.col("override_fte").isNull(), F.col("nominal_fte") * F.col("weight"))
+
+    def people_where(cond):
+        return F.count_distinct(F.when(cond, F.col("person_id")))
+
+    totals = people.where(F.col("cost_center").isNotNull()).groupBy("cost_center").agg(
+        F.count_distinct("person_id").alias("headcount"),
+        people_where(medical).alias("on_medical_leave"),
+        people_where(vacation).alias("on_vacation"),
+        people_where(other).alias("on_other_leave"),
+        people_where(long_leave).alias("long_medical_leave"),
+        F.coalesce(F.sum(lost), F.lit(0)).cast(FTE_TYPE).alias("fte_lost_to_long_medical"),
+    )
+    return budget.select("cost_center", "store_name").join(totals, "cost_center").where(F.col("headcount") > 0)

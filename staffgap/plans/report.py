@@ -220,6 +220,13 @@ def top_unmapped_titles(spark: SparkSession, root: str, rules: StaffingRules = D
     return diag.top_unmapped_titles(_people(spark, root, rules), rules.top_unmapped)
 
 
+def store_absence_today(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Per staffed store: people on a current leave by category and the FTE
+    lost to long medical leaves on the snapshot date."""
+    feeds = load(spark, root, rules)
+    return decimals_to_double(staffing.store_absence(daily.person_fte(feeds, rules), feeds.budget, rules))
+
+
 # Backfill ---------------------------------------------------------------------
 
 
