@@ -129,14 +129,21 @@ def bounded_medical_leaves(leaves: DataFrame, rules: StaffingRules = DEFAULT_RUL
 def leave_episodes(leaves: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Chain each person's overlapping or back-to-back medical leaves.
 
-    Leaves are ordered by start; a leave opens a new episode when it starts
-    more than one day after every earlier leave of the person has ended.
+    Leaves starting on the same day always share an episode, so they are
+    first combined per person and start day (map-side); the chaining window
+    then sees at most one row per person and calendar day, however many
+    leaves a person has. A day opens a new episode when it starts more than
+    one day after every earlier leave of the person has ended.
     """
-    rows = bounded_medical_leaves(leaves, rules).select("person_id", "start_date", "end_date")
-    ordered = Window.partitionBy("person_id").orderBy("start_date", "end_date")
+    days = (
+        bounded_medical_leaves(leaves, rules)
+        .groupBy("person_id", "start_date")
+        .agg(F.max("end_date").alias("end_date"), F.count(F.lit(1)).alias("leaves"))
+    )
+    ordered = Window.partitionBy("person_id").orderBy("start_date")
     reach = F.max("end_date").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), 1).otherwise(0)
-    numbered = rows.withColumn("_opens", opens).withColumn(
+    numbered = days.withColumn("_opens", opens).withColumn(
         "_episode", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     )
     return (
@@ -144,7 +151,7 @@ def leave_episodes(leaves: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> D
         .agg(
             F.min("start_date").alias("episode_start"),
             F.max("end_date").alias("episode_end"),
-            F.count(F.lit(1)).alias("leaves"),
+            F.sum("leaves").cast("long").alias("leaves"),
         )
         .select(
             "person_id",

@@ -107,8 +107,9 @@ def budget_month_over_month(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES
     """
     typed = clean.typed_budget_rows(raw).withColumn("period", period_start(F.col("sheet_name"), rules.month_names))
     dated = typed.where(F.col("period").isNotNull())
-    best_sheet = F.max("sheet_name").over(Window.partitionBy("period"))
-    counted = dated.withColumn("_best", best_sheet).where(F.col("sheet_name") == F.col("_best"))
+    # One sheet per period (the greatest name): a small aggregate joined back.
+    best = dated.groupBy("period").agg(F.max("sheet_name").alias("sheet_name"))
+    counted = dated.join(best, ["period", "sheet_name"], "left_semi")
     lo, hi = rules.budget_fte_range
     rows = filter_pattern(counted, "cost_center", rules.store_code_pattern).where(F.col("master_name") != "")
     rows = filter_range(rows, "authorized_fte", lo, hi)
@@ -138,10 +139,16 @@ def budget_quarantine(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> D
         out_of_range, "fte_out_of_range"
     )
     checked = rows.withColumn("_early", early)
-    last_valid = F.max(F.when(F.col("_early").isNull(), F.col("source_row"))).over(Window.partitionBy("cost_center"))
+    # Last row per code that passes the early checks, combined map-side.
+    last_valid = (
+        checked.where(F.col("_early").isNull())
+        .groupBy("cost_center")
+        .agg(F.max("source_row").alias("_last_valid"))
+    )
+    checked = checked.join(last_valid, "cost_center", "left")
     reason = (
         F.when(F.col("_early").isNotNull(), F.col("_early"))
-        .when(F.col("source_row") < last_valid, F.lit("superseded"))
+        .when(F.col("source_row") < F.col("_last_valid"), F.lit("superseded"))
         .when(~F.col("cost_center").rlike(rules.store_code_pattern), F.lit("not_a_store"))
     )
     return checked.select("source_row", "ceco", reason.alias("reason")).where(F.col("reason").isNotNull())
