@@ -99,16 +99,15 @@ def print_diagnostics(report: DailyReport) -> None:
         df.show(50, truncate=False)
 
 
-def run_daily_report(
+def run_report(
     spark: SparkSession,
-    root: str,
+    feeds: daily.CleanFeeds,
     output: str | None = None,
     rules: StaffingRules = DEFAULT_RULES,
     show_diagnostics: bool = True,
 ) -> DataFrame:
-    """The daily entry job: build, print diagnostics, write all three tables
-    under the snapshot date, and return the written store summary."""
-    feeds = load(spark, root, rules)
+    """Build the report from clean feeds, print diagnostics, write all three
+    tables under the snapshot date, and return the written store summary."""
     report = build_daily_report(feeds, rules)
     if show_diagnostics:
         print_diagnostics(report)
@@ -118,6 +117,33 @@ def run_daily_report(
     return summary.where(F.col("as_of") == F.lit(rules.as_of)).drop("as_of")
 
 
+def run_daily_report(
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    rules: StaffingRules = DEFAULT_RULES,
+    show_diagnostics: bool = True,
+) -> DataFrame:
+    """The daily entry job over a folder of export tables."""
+    return run_report(spark, load(spark, root, rules), output, rules, show_diagnostics)
+
+
+def run_daily_report_from_workbooks(
+    spark: SparkSession,
+    export_folder: str,
+    output: str | None = None,
+    rules: StaffingRules = DEFAULT_RULES,
+    show_diagnostics: bool = True,
+) -> DataFrame:
+    """The daily entry job over a folder of HR workbook exports: the newest
+    workbook of each feed is decoded on executors and read by its layout."""
+    from staffgap.sources.exports import chosen_cells, raw_feeds_from_cells
+
+    cells = chosen_cells(spark, export_folder)
+    feeds = daily.clean_feeds(raw_feeds_from_cells(cells, rules), rules)
+    return run_report(spark, feeds, output, rules, show_diagnostics)
+
+
 # Jobs over a folder of export tables -----------------------------------------
 
 

@@ -171,6 +171,12 @@ def decode_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx"
     return files.mapInArrow(_decode_batches, CELL_SCHEMA)
 
 
+def decode_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The cell table of the given workbook files."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInArrow(_decode_batches, CELL_SCHEMA)
+
+
 def export_listing(spark: SparkSession, folder: str) -> DataFrame:
     """``path, modified_at, length`` of every file under ``folder``, without
     reading file contents (the listing feeds :func:`latest_export_files`)."""
