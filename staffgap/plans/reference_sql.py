@@ -452,34 +452,144 @@ SELECT t.title, count(*) AS people, count(r.person_id) AS roster_people
 FROM titles t LEFT JOIN r USING (person_id)
 WHERE t.title <> '' AND t.title NOT IN (SELECT title FROM mt) GROUP BY t.title"""
 
-# The daily store summary, following the rules step by step with the fan-out
-# of hire and termination records materialized.
-STORE_FTE_SUMMARY_SQL = f"""WITH {STORES_CTE}, {TITLES_CTE}, {TITLE_MAP_CTE}, {OVERRIDES_CTE}, {CHOSEN_CTE},
+# The person table, following the rules step by step with the fan-out of
+# hire and termination records materialized.
+def person_cte(latest_dates: bool = False, drop_blank_ids: bool = False) -> str:
+    """The person table CTEs; the options mirror the report's rules."""
+    blank = " WHERE person_id <> ''" if drop_blank_ids else ""
+    hires = (f"SELECT person_id FROM (SELECT {ID('chile_run')} AS person_id FROM hire_records) GROUP BY person_id"
+             if latest_dates else f"SELECT {ID('chile_run')} AS person_id FROM hire_records")
+    terms = (f"SELECT person_id FROM (SELECT {ID('chile_run')} AS person_id FROM termination_records) GROUP BY person_id"
+             if latest_dates else f"SELECT {ID('chile_run')} AS person_id FROM termination_records")
+    heads = ("count(DISTINCT CASE WHEN person_id <> '' THEN person_id END) + count(*) FILTER (WHERE person_id = '')"
+             if drop_blank_ids else "count(DISTINCT person_id)")
+    return f"""{STORES_CTE}, {TITLES_CTE}, {TITLE_MAP_CTE}, {OVERRIDES_CTE}, {CHOSEN_CTE},
 roster_c AS (SELECT source_row, {ID('identificador')} AS person_id, {K('grupo')} AS store_key FROM staff_roster),
-hires AS (SELECT {ID('chile_run')} AS person_id FROM hire_records),
-terms AS (SELECT {ID('chile_run')} AS person_id FROM termination_records),
+hires AS (SELECT * FROM ({hires}){blank}),
+terms AS (SELECT * FROM ({terms}){blank}),
 base AS (
-  SELECT r.person_id, s.cost_center, coalesce(c.group_fte, m.title_fte, 1.0) AS nominal_fte,
+  SELECT r.source_row, r.person_id, s.cost_center, coalesce(t.title, '') AS title, m.title_group,
+         coalesce(c.group_fte, m.title_fte, 1.0) AS nominal_fte,
          ch.leave_type, ch.is_current, ch.duration_days, o.override_fte
-  FROM roster_c r JOIN stores s ON r.store_key = s.store_key
+  FROM roster_c r LEFT JOIN stores s ON r.store_key = s.store_key
   LEFT JOIN hires h ON h.person_id = r.person_id
   LEFT JOIN terms tt ON tt.person_id = r.person_id
-  LEFT JOIN titles t ON t.person_id = r.person_id
+  LEFT JOIN (SELECT * FROM titles{blank}) t ON t.person_id = r.person_id
   LEFT JOIN title_map_clean m ON m.title = coalesce(t.title, '')
   LEFT JOIN composition_clean c ON c.title_group = m.title_group
-  LEFT JOIN chosen ch ON ch.person_id = r.person_id
-  LEFT JOIN overrides o ON o.person_id = r.person_id
+  LEFT JOIN (SELECT * FROM chosen{blank}) ch ON ch.person_id = r.person_id
+  LEFT JOIN (SELECT * FROM overrides{blank}) o ON o.person_id = r.person_id
 ),
 fte AS (
-  SELECT person_id, cost_center, coalesce(override_fte,
+  SELECT *, coalesce(override_fte,
     CASE WHEN contains(coalesce(leave_type, ''), 'LICEN') AND coalesce(is_current, false) AND duration_days > 15
          THEN 0 ELSE nominal_fte END, 0) AS actual_fte FROM base
 ),
-totals AS (SELECT cost_center, count(DISTINCT person_id) AS headcount, sum(actual_fte) AS actual_fte FROM fte
-           GROUP BY cost_center)
-SELECT s.cost_center, s.store_name, t.headcount, CAST(s.authorized_fte AS DOUBLE) AS authorized_fte,
-       CAST(t.actual_fte AS DOUBLE) AS actual_fte, CAST(t.actual_fte - s.authorized_fte AS DOUBLE) AS fte_gap
-FROM stores s JOIN totals t USING (cost_center) WHERE t.headcount > 0"""
+totals AS (SELECT cost_center, {heads} AS headcount, sum(actual_fte) AS actual_fte FROM fte
+           WHERE cost_center IS NOT NULL GROUP BY cost_center),
+summary AS (
+  SELECT s.cost_center, s.store_name, t.headcount, s.authorized_fte, t.actual_fte,
+         t.actual_fte - s.authorized_fte AS fte_gap
+  FROM stores s JOIN totals t USING (cost_center) WHERE t.headcount > 0
+)"""
+
+
+PERSON_CTE = person_cte()
+
+def _summary_sql(cte: str) -> str:
+    return f"""WITH {cte}
+SELECT cost_center, store_name, headcount, CAST(authorized_fte AS DOUBLE) AS authorized_fte,
+       CAST(actual_fte AS DOUBLE) AS actual_fte, CAST(fte_gap AS DOUBLE) AS fte_gap FROM summary"""
+
+
+STORE_FTE_SUMMARY_SQL = _summary_sql(PERSON_CTE)
+STORE_FTE_SUMMARY_LATEST_DATES_SQL = _summary_sql(person_cte(latest_dates=True))
+STORE_FTE_SUMMARY_DROP_BLANK_IDS_SQL = _summary_sql(person_cte(drop_blank_ids=True))
+
+STORE_FTE_PIVOT_SQL = f"""WITH {PERSON_CTE}
+SELECT cost_center, store_name, CAST(sum(fte_gap) AS DOUBLE) AS fte_gap, CAST(sum(actual_fte) AS DOUBLE) AS actual_fte,
+       CAST(sum(authorized_fte) AS DOUBLE) AS authorized_fte FROM summary GROUP BY cost_center, store_name"""
+
+STORE_TOTALS_SQL = f"""WITH {PERSON_CTE}
+SELECT cost_center, headcount, CAST(actual_fte AS DOUBLE) AS actual_fte FROM totals"""
+
+NOMINAL_FTE_VALUE_COUNTS_SQL = f"""WITH {PERSON_CTE}
+SELECT CAST(nominal_fte AS DOUBLE) AS nominal_fte, count(*) AS rows FROM fte GROUP BY nominal_fte"""
+
+TOP_NOMINAL_FTE_VALUES_SQL = f"""WITH {PERSON_CTE}
+SELECT CAST(nominal_fte AS DOUBLE) AS nominal_fte, rows, CAST(row_number() OVER (ORDER BY rows DESC, nominal_fte)
+       AS INTEGER) AS rank
+FROM (SELECT nominal_fte, count(*) AS rows FROM fte GROUP BY nominal_fte) ORDER BY rows DESC, nominal_fte LIMIT 15"""
+
+DISTINCT_TITLE_MAPPINGS_SQL = f"""WITH {PERSON_CTE}
+SELECT title, title_group, CAST(nominal_fte AS DOUBLE) AS nominal_fte, min(source_row) AS first_row
+FROM fte GROUP BY title, title_group, nominal_fte"""
+
+SAMPLE_TITLE_MAPPINGS_SQL = f"""WITH {PERSON_CTE}
+SELECT title, title_group, CAST(nominal_fte AS DOUBLE) AS nominal_fte, min(source_row) AS first_row
+FROM fte GROUP BY title, title_group, nominal_fte ORDER BY first_row LIMIT 25"""
+
+TOP_UNMAPPED_TITLES_SQL = f"""WITH {PERSON_CTE}
+SELECT title, rows, CAST(row_number() OVER (ORDER BY rows DESC, title) AS INTEGER) AS rank
+FROM (SELECT title, count(*) AS rows FROM fte WHERE title <> '' AND title_group IS NULL GROUP BY title)
+ORDER BY rows DESC, title LIMIT 20"""
+
+STORE_ABSENCE_TODAY_SQL = f"""WITH {PERSON_CTE},
+flags AS (
+  SELECT *, coalesce(is_current, false) AND contains(coalesce(leave_type, ''), 'LICEN') AS med,
+         coalesce(is_current, false) AND NOT contains(coalesce(leave_type, ''), 'LICEN')
+           AND contains(coalesce(leave_type, ''), 'VAC') AS vac,
+         coalesce(is_current, false) AND NOT contains(coalesce(leave_type, ''), 'LICEN')
+           AND NOT contains(coalesce(leave_type, ''), 'VAC') AS oth
+  FROM fte WHERE cost_center IS NOT NULL
+),
+agg AS (
+  SELECT cost_center, count(DISTINCT person_id) AS headcount,
+         count(DISTINCT CASE WHEN med THEN person_id END) AS on_medical_leave,
+         count(DISTINCT CASE WHEN vac THEN person_id END) AS on_vacation,
+         count(DISTINCT CASE WHEN oth THEN person_id END) AS on_other_leave,
+         count(DISTINCT CASE WHEN med AND duration_days > 15 THEN person_id END) AS long_medical_leave,
+         coalesce(sum(CASE WHEN med AND duration_days > 15 AND override_fte IS NULL THEN nominal_fte END), 0) AS lost
+  FROM flags GROUP BY cost_center
+)
+SELECT s.cost_center, s.store_name, a.headcount, a.on_medical_leave, a.on_vacation, a.on_other_leave,
+       a.long_medical_leave, CAST(a.lost AS DOUBLE) AS fte_lost_to_long_medical
+FROM stores s JOIN agg a USING (cost_center) WHERE a.headcount > 0"""
+
+
+PERSON_BASE_CTE = f"""{STORES_CTE}, {TITLES_CTE}, {TITLE_MAP_CTE}, {OVERRIDES_CTE}, {CHOSEN_CTE},
+hires AS (SELECT {ID('chile_run')} AS person_id, {MF('hire_date')} AS hired_at FROM hire_records),
+terms AS (SELECT {ID('chile_run')} AS person_id, {MF('termination_date')} AS terminated_at FROM termination_records),
+pbase AS (
+  SELECT r.source_row, {ID('r.identificador')} AS person_id, {T('r.grupo')} AS store_label, {K('r.grupo')} AS store_key,
+         {T('r.cargo')} AS roster_title, r.nombre, r.tipo, r.turno, s.cost_center, s.authorized_fte,
+         h.hired_at, tt.terminated_at, coalesce(t.title, '') AS title, m.title_group, m.title_fte, c.group_fte,
+         coalesce(c.group_fte, m.title_fte, 1.0) AS nominal_fte,
+         ch.leave_type, ch.is_current, ch.duration_days, o.override_fte
+  FROM staff_roster r LEFT JOIN stores s ON {K('r.grupo')} = s.store_key
+  LEFT JOIN hires h ON h.person_id = {ID('r.identificador')}
+  LEFT JOIN terms tt ON tt.person_id = {ID('r.identificador')}
+  LEFT JOIN titles t ON t.person_id = {ID('r.identificador')}
+  LEFT JOIN title_map_clean m ON m.title = coalesce(t.title, '')
+  LEFT JOIN composition_clean c ON c.title_group = m.title_group
+  LEFT JOIN chosen ch ON ch.person_id = {ID('r.identificador')}
+  LEFT JOIN overrides o ON o.person_id = {ID('r.identificador')}
+)"""
+
+_BASE_SELECT = """source_row, person_id, store_label, store_key, roster_title, nombre, tipo, turno, cost_center,
+       CAST(authorized_fte AS DOUBLE) AS authorized_fte, hired_at, terminated_at, title, title_group,
+       CAST(title_fte AS DOUBLE) AS title_fte, CAST(group_fte AS DOUBLE) AS group_fte,
+       CAST(nominal_fte AS DOUBLE) AS nominal_fte"""
+
+PERSON_BASE_SQL = f"WITH {PERSON_BASE_CTE} SELECT {_BASE_SELECT} FROM pbase"
+
+PERSON_FTE_DETAIL_SQL = f"""WITH {PERSON_BASE_CTE}
+SELECT {_BASE_SELECT}, leave_type, is_current, duration_days, CAST(override_fte AS DOUBLE) AS override_fte,
+       override_fte IS NOT NULL AS has_override, contains(coalesce(leave_type, ''), 'LICEN') AS is_medical_leave,
+       contains(coalesce(leave_type, ''), 'VAC') AS is_vacation,
+       CAST(coalesce(override_fte, CASE WHEN contains(coalesce(leave_type, ''), 'LICEN') AND coalesce(is_current, false)
+            AND duration_days > 15 THEN 0 ELSE nominal_fte END, 0) AS DOUBLE) AS actual_fte
+FROM pbase"""
 
 # Cell-table jobs ------------------------------------------------------------------
 
@@ -697,6 +807,20 @@ REFERENCE_SQL = {
     "part_time_title_fte": PART_TIME_TITLE_FTE_SQL,
     "unmapped_hr_titles": UNMAPPED_HR_TITLES_SQL,
     "store_fte_summary": STORE_FTE_SUMMARY_SQL,
+    "store_fte_pivot": STORE_FTE_PIVOT_SQL,
+    "person_base": PERSON_BASE_SQL,
+    "person_fte_detail": PERSON_FTE_DETAIL_SQL,
+    "daily_fte_report": STORE_FTE_SUMMARY_SQL,
+    "daily_fte_report_latest_dates": STORE_FTE_SUMMARY_LATEST_DATES_SQL,
+    "daily_fte_report_drop_blank_ids": STORE_FTE_SUMMARY_DROP_BLANK_IDS_SQL,
+    "stream_store_fte_gap": STORE_FTE_SUMMARY_SQL,
+    "store_totals": STORE_TOTALS_SQL,
+    "nominal_fte_value_counts": NOMINAL_FTE_VALUE_COUNTS_SQL,
+    "top_nominal_fte_values": TOP_NOMINAL_FTE_VALUES_SQL,
+    "distinct_title_mappings": DISTINCT_TITLE_MAPPINGS_SQL,
+    "sample_title_mappings": SAMPLE_TITLE_MAPPINGS_SQL,
+    "top_unmapped_titles": TOP_UNMAPPED_TITLES_SQL,
+    "store_absence_today": STORE_ABSENCE_TODAY_SQL,
     "workbook_sheet_inventory": WORKBOOK_SHEET_INVENTORY_SQL,
     "latest_period_sheet": LATEST_PERIOD_SHEET_SQL,
     "header_row_detection": HEADER_ROW_DETECTION_SQL,
