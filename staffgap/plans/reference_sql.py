@@ -591,6 +591,29 @@ SELECT {_BASE_SELECT}, leave_type, is_current, duration_days, CAST(override_fte
             AND duration_days > 15 THEN 0 ELSE nominal_fte END, 0) AS DOUBLE) AS actual_fte
 FROM pbase"""
 
+
+# Every day of the 31 days ending on the snapshot date, recomputed by brute
+# force: the chosen current leave of each person on each day.
+FTE_GAP_BACKFILL_SQL = f"""WITH {PERSON_CTE},
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-06', DATE '2026-02-05', INTERVAL 1 DAY)) AS DATE) AS d),
+cur AS (SELECT l.*, days.d FROM leaves l JOIN days ON l.start_date <= days.d
+        AND (l.end_date IS NULL OR l.end_date >= days.d)),
+best AS (SELECT person_id, d, leave_type, duration_days FROM (
+           SELECT *, row_number() OVER (PARTITION BY person_id, d ORDER BY duration_days DESC NULLS LAST,
+                                        start_date DESC, source_row) AS rn FROM cur) WHERE rn = 1),
+zeroed AS (SELECT person_id, d FROM best WHERE contains(leave_type, 'LICEN') AND duration_days > 15),
+daily AS (
+  SELECT days.d, b.cost_center, b.person_id,
+         coalesce(b.override_fte, CASE WHEN z.person_id IS NOT NULL THEN 0 ELSE b.nominal_fte END) AS actual_fte
+  FROM base b CROSS JOIN days LEFT JOIN zeroed z ON z.person_id = b.person_id AND z.d = days.d
+  WHERE b.cost_center IS NOT NULL
+),
+per_day AS (SELECT d, cost_center, count(DISTINCT person_id) AS headcount, sum(actual_fte) AS actual_fte
+            FROM daily GROUP BY d, cost_center)
+SELECT p.d AS as_of, s.cost_center, s.store_name, p.headcount, CAST(s.authorized_fte AS DOUBLE) AS authorized_fte,
+       CAST(p.actual_fte AS DOUBLE) AS actual_fte, CAST(p.actual_fte - s.authorized_fte AS DOUBLE) AS fte_gap
+FROM stores s JOIN per_day p USING (cost_center) WHERE p.headcount > 0"""
+
 # Cell-table jobs ------------------------------------------------------------------
 
 
@@ -809,6 +832,7 @@ REFERENCE_SQL = {
     "store_fte_summary": STORE_FTE_SUMMARY_SQL,
     "store_fte_pivot": STORE_FTE_PIVOT_SQL,
     "person_base": PERSON_BASE_SQL,
+    "fte_gap_backfill": FTE_GAP_BACKFILL_SQL,
     "person_fte_detail": PERSON_FTE_DETAIL_SQL,
     "daily_fte_report": STORE_FTE_SUMMARY_SQL,
     "daily_fte_report_latest_dates": STORE_FTE_SUMMARY_LATEST_DATES_SQL,
