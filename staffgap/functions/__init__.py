@@ -17,6 +17,7 @@ from staffgap.functions.text import (
 from staffgap.functions.numbers import to_number, to_number_comma
 from staffgap.functions.dates import (
     inclusive_days,
+    report_stamp,
     to_date_dayfirst,
     to_timestamp_monthfirst,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "part_time_fte",
     "part_time_hours",
     "period_start",
+    "report_stamp",
     "store_key",
     "strip_accents",
     "strip_accents_exact",

@@ -79,3 +79,8 @@ def to_timestamp_monthfirst(c) -> Column:
 def inclusive_days(start, end) -> Column:
     """Days from start to end, both included; NULL if either is NULL."""
     return (F.datediff(_col(end), _col(start)) + F.lit(1)).cast("int")
+
+
+def report_stamp(as_of) -> Column:
+    """Label of a run's output: the snapshot date at midnight as ``yyyy-MM-dd_HHmmss``."""
+    return F.date_format(F.to_timestamp(F.lit(as_of)), "yyyy-MM-dd_HHmmss")

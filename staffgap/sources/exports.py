@@ -172,3 +172,25 @@ def chosen_cells(spark: SparkSession, folder: str) -> DataFrame:
     cells = decode_files(spark, paths)
     cell_ops.enforce_schema(cell_ops.feed_schema_violations(cells), chosen.select("path"))
     return cells
+
+
+# The alternative title-map reader: header row detected (a cell equal to
+# CARGO and one containing FTE), columns matched by tokens.
+LENIENT_TITLE_MAP_COLUMNS = (
+    FieldSpec("cargo", ("CARGO",), "CARGO"),
+    FieldSpec("agrupa_cargo_2", ("AGRUPA CARGO",)),
+    FieldSpec("fte_teorico", ("FTE TEORICO", "FTE TEORI", "FTE")),
+)
+
+
+def lenient_title_map_rows(cells: DataFrame) -> DataFrame:
+    """Raw title-map rows of each ``AGRUPADOR`` sheet below its detected
+    header. Fails if a sheet has no header or lacks a column."""
+    sheet = cells.where(name_matches(cell_ops.WORKBOOK_PATTERNS["title_map"]) & (F.col("sheet") == "AGRUPADOR"))
+    detected = cell_ops.header_row_detection(sheet).where(F.col("rule") == "title_map")
+    missing = detected.where(F.col("header_row").isNull()).limit(20).collect()
+    if missing:
+        raise cell_ops.LayoutError("no CARGO / FTE header in " + ", ".join(r.path for r in missing))
+    headers = detected.select("path", "sheet", "header_row")
+    rows = _rows(sheet, headers, LENIENT_TITLE_MAP_COLUMNS)
+    return rows.select("path", "source_row", "cargo", "agrupa_cargo_2", "fte_teorico")

@@ -96,3 +96,31 @@ def test_budget_sheet_without_header_fails(spark, tmp_path):
     ])
     with pytest.raises(LayoutError):
         report.run_daily_report_from_workbooks(spark, folder, output=str(tmp_path / "o"), show_diagnostics=False)
+
+
+def test_lenient_title_map_from_cells(spark):
+    from staffgap.operators.feeds import clean_title_map_lenient
+    from staffgap.sources.exports import lenient_title_map_rows
+
+    # Made-up grouping sheet with banner rows and a header found by detection.
+    rows = [
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 0, 0, "text", "Agrupador"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 2, 0, "text", "Cargo"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 2, 1, "text", "Agrupa Cargo_2"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 2, 2, "text", "FTE Teorico"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 3, 0, "text", "Vendedor PT30"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 3, 1, "text", "PT 30"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 3, 2, "number", "0.68"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 4, 0, "text", "Cajero PT20"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 4, 1, "text", "PT 20"),
+        ("/in/Agrupador 5_1.xlsx", "AGRUPADOR", 0, 4, 2, "text", "0,45"),
+    ]
+    cells = spark.createDataFrame(rows, "path string, sheet string, sheet_index int, row long, col int, kind string, value string")
+    got = [(r.title, r.title_group, float(r.nominal_fte)) for r in clean_title_map_lenient(lenient_title_map_rows(cells)).collect()]
+    assert got == [("VENDEDOR PT30", "PT 30", 0.68)]
+
+
+def test_report_stamp(spark):
+    from staffgap.functions import report_stamp
+
+    assert spark.range(1).select(report_stamp(dt.date(2026, 2, 5))).first()[0] == "2026-02-05_000000"
