@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staffgap.functions.text import _col, normalize_text
+from staffgap.functions.text import normalize_text
 
 # Patterns tried in order; the first hit is final even if out of range.
 PART_TIME_PATTERNS = (

@@ -56,7 +56,8 @@ def top_values(df: DataFrame, col: str, k: int = 15, weight: str | None = "weigh
 
 def describe_measure(df: DataFrame, col: str, weight: str | None = "weight") -> DataFrame:
     """Count, mean, sample standard deviation, min, linearly interpolated
-    quartiles and max of ``col``, as one row."""
+    quartiles and max of ``col``, as one row; mean and deviation are
+    rounded to 12 decimal places."""
     x = F.col(col).cast("double")
     w = _w(weight).cast("long")
     rows = df.where(F.col(col).isNotNull())
@@ -73,8 +74,8 @@ def describe_measure(df: DataFrame, col: str, weight: str | None = "weight") ->
     return agg.select(
         F.lit(col).alias("measure"),
         F.col("n").cast("long").alias("rows"),
-        mean.alias("mean"),
-        F.when(F.col("n") > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("std"),
+        F.round(mean, 12).alias("mean"),
+        F.round(F.when(F.col("n") > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))), 12).alias("std"),
         "min",
         F.col("q")[0].alias("p25"),
         F.col("q")[1].alias("p50"),

@@ -614,6 +614,23 @@ SELECT p.d AS as_of, s.cost_center, s.store_name, p.headcount, CAST(s.authorized
        CAST(p.actual_fte AS DOUBLE) AS actual_fte, CAST(p.actual_fte - s.authorized_fte AS DOUBLE) AS fte_gap
 FROM stores s JOIN per_day p USING (cost_center) WHERE p.headcount > 0"""
 
+
+NOMINAL_FTE_DESCRIBE_SQL = f"""WITH {PERSON_CTE}
+SELECT 'nominal_fte' AS measure, count(*) AS rows, round(avg(CAST(nominal_fte AS DOUBLE)), 12) AS mean,
+       round(stddev_samp(CAST(nominal_fte AS DOUBLE)), 12) AS std, min(CAST(nominal_fte AS DOUBLE)) AS min,
+       quantile_cont(CAST(nominal_fte AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(nominal_fte AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(nominal_fte AS DOUBLE), 0.75) AS p75, max(CAST(nominal_fte AS DOUBLE)) AS max
+FROM fte"""
+
+# The sink holds the snapshot date and the day before; row counts do not
+# depend on the date.
+DAILY_REPORT_SINK_SQL = f"""WITH {PERSON_CTE},
+n AS (SELECT (SELECT count(*) FROM fte) AS detail, (SELECT count(*) FROM summary) AS stores),
+dates AS (SELECT * FROM (VALUES (DATE '2026-02-05'), (DATE '2026-02-04')) v(as_of))
+SELECT 'person_detail' AS table_name, as_of, detail AS rows FROM dates, n
+UNION ALL SELECT 'store_summary', as_of, stores FROM dates, n
+UNION ALL SELECT 'store_pivot', as_of, stores FROM dates, n"""
+
 # Cell-table jobs ------------------------------------------------------------------
 
 
@@ -832,6 +849,8 @@ REFERENCE_SQL = {
     "store_fte_summary": STORE_FTE_SUMMARY_SQL,
     "store_fte_pivot": STORE_FTE_PIVOT_SQL,
     "person_base": PERSON_BASE_SQL,
+    "nominal_fte_describe": NOMINAL_FTE_DESCRIBE_SQL,
+    "daily_report_sink": DAILY_REPORT_SINK_SQL,
     "fte_gap_backfill": FTE_GAP_BACKFILL_SQL,
     "person_fte_detail": PERSON_FTE_DETAIL_SQL,
     "daily_fte_report": STORE_FTE_SUMMARY_SQL,

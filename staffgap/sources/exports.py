@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
 from staffgap.sources import cells as cell_ops
-from staffgap.sources.cells import FieldSpec, SheetLayout, name_matches
+from staffgap.sources.cells import FieldSpec, name_matches
 from staffgap.sources.tables import RawFeeds
 from staffgap.sources.workbook import decode_files, export_listing
 
