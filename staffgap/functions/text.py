@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from staffgap.config import DISPLAY_PREFIXES, STORE_PREFIXES
 
+# The exact accent UDF runs on executors that need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Python's notion of white space: Unicode white space plus the four
 # information separators U+001C..U+001F, which Java's \s does not cover.
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"

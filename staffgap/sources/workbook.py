@@ -17,13 +17,18 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Tasks carry this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_SCHEMA = "path string, sheet string, sheet_index int, row long, col int, kind string, value string"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"

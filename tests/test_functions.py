@@ -95,3 +95,12 @@ def test_parse_period(spark):
     ("PART-TIME 30", 1.0), ("PART TIME 30HRS", 1.0), (None, 1.0), ("Vendedor PT 20", 0.454545)])
 def test_part_time_fte(spark, title, expected):
     assert evaluate(spark, sf.part_time_fte, [title]) == [expected]
+
+
+def test_store_key_exact_accents(spark):
+    got = evaluate(spark, lambda c: sf.store_key(c, exact_accents=True), ["Ĳssel ½ Ñuñoa", "OXXO Maipú", None])
+    assert got == ["IJSSEL 1 2 NUNOA", "MAIPU", ""]
+
+
+def test_report_stamp_format(spark):
+    assert spark.range(1).select(sf.report_stamp(dt.date(2026, 2, 5))).first()[0] == "2026-02-05_000000"
