@@ -262,3 +262,20 @@ def registration_lag(rows: DataFrame, late_days: int = 15) -> DataFrame:
         F.sum(F.when(F.col("lag_days") >= late_days, 1).otherwise(0)).cast("long").alias("late_leaves"),
         F.max("lag_days").cast("int").alias("max_lag_days"),
     )
+
+
+def current_leave_conflicts(leaves: DataFrame, chosen: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """People with two or more current leaves (all overlap on the snapshot
+    date), which the leave choice resolves silently: how many, of how many
+    types, whether one is medical, and the type that was chosen."""
+    current = with_current(leaves, rules.as_of).where(F.col("is_current") & (F.col("person_id") != ""))
+    per_person = current.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("current_leaves"),
+        F.count_distinct("leave_type").alias("leave_types"),
+        F.bool_or(is_medical("leave_type", rules)).alias("has_medical"),
+    ).where(F.col("current_leaves") >= 2)
+    picked = chosen.select("person_id", F.col("leave_type").alias("chosen_type"),
+                           F.col("duration_days").alias("chosen_duration"))
+    return per_person.join(picked, "person_id").select(
+        "person_id", "current_leaves", "leave_types", "has_medical", "chosen_type", "chosen_duration"
+    )

@@ -169,3 +169,19 @@ def store_absence(people: DataFrame, budget: DataFrame, rules: StaffingRules = D
         F.coalesce(F.sum(lost), F.lit(0)).cast(FTE_TYPE).alias("fte_lost_to_long_medical"),
     )
     return budget.select("cost_center", "store_name").join(totals, "cost_center").where(F.col("headcount") > 0)
+
+
+def staffing_by_contract(people: DataFrame, budget: DataFrame) -> DataFrame:
+    """Per staffed store, contract type and shift: distinct people and
+    summed actual FTE (weighted like the summary), to see where part-time
+    and night staffing concentrate."""
+    rows = people.where(F.col("cost_center").isNotNull()).select(
+        "cost_center", "person_id", "actual_fte", "weight",
+        F.coalesce(F.upper(F.trim("tipo")), F.lit("")).alias("contract_type"),
+        F.coalesce(F.upper(F.trim("turno")), F.lit("")).alias("shift"),
+    )
+    totals = rows.groupBy("cost_center", "contract_type", "shift").agg(
+        F.count_distinct("person_id").alias("headcount"),
+        F.sum(F.col("actual_fte") * F.col("weight")).cast(FTE_TYPE).alias("actual_fte"),
+    )
+    return budget.select("cost_center", "store_name").join(totals, "cost_center")

@@ -39,6 +39,12 @@ def hidden_medical_leaves(spark: SparkSession, root: str, rules: StaffingRules =
     return ops.hidden_medical_leaves(leaves, ops.choose_leave(leaves, rules.as_of), rules)
 
 
+def current_leave_conflicts(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """People with several current leaves and the one the choice kept."""
+    leaves = _leaves(spark, root)
+    return ops.current_leave_conflicts(leaves, ops.choose_leave(leaves, rules.as_of), rules)
+
+
 def open_ended_medical_leaves(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Started medical leaves with no usable end date."""
     return ops.open_ended_medical_leaves(_leaves(spark, root), rules)

@@ -631,6 +631,29 @@ SELECT 'person_detail' AS table_name, as_of, detail AS rows FROM dates, n
 UNION ALL SELECT 'store_summary', as_of, stores FROM dates, n
 UNION ALL SELECT 'store_pivot', as_of, stores FROM dates, n"""
 
+
+STAFFING_BY_CONTRACT_SQL = f"""WITH {PERSON_BASE_CTE},
+f AS (
+  SELECT cost_center, person_id, coalesce(upper(trim(tipo)), '') AS contract_type,
+         coalesce(upper(trim(turno)), '') AS shift,
+         coalesce(override_fte, CASE WHEN contains(coalesce(leave_type, ''), 'LICEN') AND coalesce(is_current, false)
+                  AND duration_days > 15 THEN 0 ELSE nominal_fte END, 0) AS actual_fte
+  FROM pbase WHERE cost_center IS NOT NULL
+)
+SELECT s.cost_center, s.store_name, f.contract_type, f.shift, count(DISTINCT f.person_id) AS headcount,
+       CAST(sum(f.actual_fte) AS DOUBLE) AS actual_fte
+FROM stores s JOIN f USING (cost_center) GROUP BY s.cost_center, s.store_name, f.contract_type, f.shift"""
+
+CURRENT_LEAVE_CONFLICTS_SQL = f"""WITH {CHOSEN_CTE},
+per AS (
+  SELECT person_id, count(*) AS current_leaves, count(DISTINCT leave_type) AS leave_types,
+         bool_or(contains(leave_type, 'LICEN')) AS has_medical
+  FROM flagged WHERE is_current AND person_id <> '' GROUP BY person_id HAVING count(*) >= 2
+)
+SELECT p.person_id, p.current_leaves, p.leave_types, p.has_medical, c.leave_type AS chosen_type,
+       c.duration_days AS chosen_duration
+FROM per p JOIN chosen c USING (person_id)"""
+
 # Cell-table jobs ------------------------------------------------------------------
 
 
@@ -849,6 +872,8 @@ REFERENCE_SQL = {
     "store_fte_summary": STORE_FTE_SUMMARY_SQL,
     "store_fte_pivot": STORE_FTE_PIVOT_SQL,
     "person_base": PERSON_BASE_SQL,
+    "staffing_by_contract": STAFFING_BY_CONTRACT_SQL,
+    "current_leave_conflicts": CURRENT_LEAVE_CONFLICTS_SQL,
     "nominal_fte_describe": NOMINAL_FTE_DESCRIBE_SQL,
     "daily_report_sink": DAILY_REPORT_SINK_SQL,
     "fte_gap_backfill": FTE_GAP_BACKFILL_SQL,

@@ -253,6 +253,12 @@ def store_absence_today(spark: SparkSession, root: str, rules: StaffingRules = D
     return decimals_to_double(staffing.store_absence(daily.person_fte(feeds, rules), feeds.budget, rules))
 
 
+def staffing_by_contract(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Per staffed store, contract type and shift: people and actual FTE."""
+    feeds = load(spark, root, rules)
+    return decimals_to_double(staffing.staffing_by_contract(daily.person_fte(feeds, rules), feeds.budget))
+
+
 # Backfill ---------------------------------------------------------------------
 
 

@@ -49,6 +49,8 @@ JOBS = {
     "store_fte_summary": report.store_fte_summary,
     "store_fte_pivot": report.store_fte_pivot,
     "person_base": report.person_base,
+    "staffing_by_contract": report.staffing_by_contract,
+    "current_leave_conflicts": leaves.current_leave_conflicts,
     "nominal_fte_describe": report.nominal_fte_describe,
     "daily_report_sink": report.daily_report_sink,
     "fte_gap_backfill": report.fte_gap_backfill,
