@@ -99,11 +99,12 @@ def roster_people_multiple_stores(roster: DataFrame) -> DataFrame:
     )
 
 
-def budget_month_over_month(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
-    """Authorized FTE per store and month sheet, with the change from the
-    store's nearest earlier month present.
+def budget_month_rows(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Authorized FTE per store and month sheet: ``cost_center, period,
+    sheet_name, authorized_fte``.
 
-    When several sheets share a month, the greatest name counts.
+    When several sheets share a month, the greatest name counts; within a
+    sheet the last valid row of a code wins.
     """
     typed = clean.typed_budget_rows(raw).withColumn("period", period_start(F.col("sheet_name"), rules.month_names))
     dated = typed.where(F.col("period").isNotNull())
@@ -113,7 +114,13 @@ def budget_month_over_month(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES
     lo, hi = rules.budget_fte_range
     rows = filter_pattern(counted, "cost_center", rules.store_code_pattern).where(F.col("master_name") != "")
     rows = filter_range(rows, "authorized_fte", lo, hi)
-    last = keep_last(rows, ["cost_center", "period"])
+    return keep_last(rows, ["cost_center", "period"]).select("cost_center", "period", "sheet_name", "authorized_fte")
+
+
+def budget_month_over_month(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Authorized FTE per store and month sheet, with the change from the
+    store's nearest earlier month present."""
+    last = budget_month_rows(raw, rules)
     previous = F.lag("authorized_fte").over(Window.partitionBy("cost_center").orderBy("period"))
     return last.select(
         "cost_center",
@@ -124,6 +131,33 @@ def budget_month_over_month(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES
     ).withColumn("change", F.col("authorized_fte") - F.col("previous_fte"))
 
 
+def budget_store_churn(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Stores that enter or leave the budget between consecutive months.
+
+    ``added``: budgeted in a month but not in the month before it;
+    ``dropped``: budgeted in a month but not in the next one, reported at
+    that next month. The first month adds nothing. Months are consecutive
+    sheets present in the workbook, whatever the gap between them.
+    """
+    rows = budget_month_rows(raw, rules)
+    # The month calendar has one row per sheet month, so ordering it needs
+    # no partitioning.
+    months = rows.select("period").distinct()
+    chain = months.select(
+        "period", F.lag("period").over(Window.orderBy("period")).alias("previous_period")
+    ).where(F.col("previous_period").isNotNull())
+    current = rows.join(chain, "period")
+    added = current.join(
+        rows.select("cost_center", F.col("period").alias("previous_period")),
+        ["cost_center", "previous_period"], "left_anti",
+    ).select("period", "previous_period", "cost_center", F.lit("added").alias("change"), "authorized_fte")
+    before = rows.withColumnRenamed("period", "previous_period").join(chain, "previous_period")
+    dropped = before.join(rows.select("cost_center", "period"), ["cost_center", "period"], "left_anti").select(
+        "period", "previous_period", "cost_center", F.lit("dropped").alias("change"), "authorized_fte"
+    )
+    return added.unionByName(dropped).withColumn("authorized_fte", F.col("authorized_fte").cast("double"))
+
+
 def budget_quarantine(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Rows of the chosen budget sheet that cleaning rejects, with the first
     failing check: ``bad_code``, ``blank_name``, ``bad_fte``,

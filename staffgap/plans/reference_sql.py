@@ -342,6 +342,18 @@ SELECT cost_center, period, sheet_name, CAST(fte AS DOUBLE) AS authorized_fte,
        CAST(fte AS DOUBLE) - CAST(lag(fte) OVER (PARTITION BY cost_center ORDER BY period) AS DOUBLE) AS change
 FROM last"""
 
+
+BUDGET_STORE_CHURN_SQL = BUDGET_MONTH_OVER_MONTH_SQL.split("SELECT cost_center, period, sheet_name, CAST(fte")[0] + """,
+months AS (SELECT period, lag(period) OVER (ORDER BY period) AS previous_period FROM (SELECT DISTINCT period FROM last))
+SELECT m.period, m.previous_period, l.cost_center, 'added' AS change, CAST(l.fte AS DOUBLE) AS authorized_fte
+FROM last l JOIN months m ON m.period = l.period
+WHERE m.previous_period IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM last p WHERE p.cost_center = l.cost_center AND p.period = m.previous_period)
+UNION ALL
+SELECT m.period, m.previous_period, l.cost_center, 'dropped', CAST(l.fte AS DOUBLE)
+FROM last l JOIN months m ON m.previous_period = l.period
+WHERE NOT EXISTS (SELECT 1 FROM last n WHERE n.cost_center = l.cost_center AND n.period = m.period)"""
+
 BUDGET_QUARANTINE_SQL = f"""WITH {STORES_CTE},
 checked AS (
   SELECT *, CASE
@@ -859,6 +871,7 @@ REFERENCE_SQL = {
     "roster_people_multiple_stores": ROSTER_PEOPLE_MULTIPLE_STORES_SQL,
     "budget_month_over_month": BUDGET_MONTH_OVER_MONTH_SQL,
     "budget_quarantine": BUDGET_QUARANTINE_SQL,
+    "budget_store_churn": BUDGET_STORE_CHURN_SQL,
     "blank_id_rows": BLANK_ID_ROWS_SQL,
     "duplicate_export_rows": DUPLICATE_EXPORT_ROWS_SQL,
     "cross_feed_id_coverage": CROSS_FEED_ID_COVERAGE_SQL,

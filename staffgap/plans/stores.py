@@ -56,6 +56,11 @@ def budget_month_over_month(spark: SparkSession, root: str, rules: StaffingRules
     return ops.budget_month_over_month(read_table(spark, root, t.BUDGET), rules)
 
 
+def budget_store_churn(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Stores added to or dropped from the budget between consecutive months."""
+    return ops.budget_store_churn(read_table(spark, root, t.BUDGET), rules)
+
+
 def budget_quarantine(
     spark: SparkSession, root: str, output: str | None = None, rules: StaffingRules = DEFAULT_RULES
 ) -> DataFrame:

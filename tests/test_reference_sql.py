@@ -36,6 +36,7 @@ JOBS = {
     "roster_people_multiple_stores": stores.roster_people_multiple_stores,
     "budget_month_over_month": stores.budget_month_over_month,
     "budget_quarantine": stores.budget_quarantine,
+    "budget_store_churn": stores.budget_store_churn,
     "blank_id_rows": people.blank_id_rows,
     "duplicate_export_rows": people.duplicate_export_rows,
     "cross_feed_id_coverage": people.cross_feed_id_coverage,
