@@ -120,3 +120,12 @@ def test_diagnostics_are_bounded(spark, oracle_root):
     counts = report.nominal_fte_value_counts(spark, oracle_root).agg(F.sum("rows")).first()[0]
     assert desc["rows"] == counts == report.person_fte_detail(spark, oracle_root).count()
     assert desc["min"] <= desc["p25"] <= desc["p50"] <= desc["p75"] <= desc["max"]
+
+
+def test_summary_plan_stays_in_the_jvm(spark, oracle_root, capsys):
+    report.store_fte_summary(spark, oracle_root).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "ArrowEval" not in plan
+    # Per-person choices keep one row per key before their shuffle.
+    assert "WindowGroupLimit" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
