@@ -54,6 +54,23 @@ def clean_feeds(raw: RawFeeds, rules: StaffingRules = DEFAULT_RULES) -> CleanFee
     )
 
 
+def stage_feeds(feeds: CleanFeeds, folder: str) -> CleanFeeds:
+    """Write each clean feed once to ``folder`` and read it back.
+
+    A report run has several outputs (detail, summary, pivot, diagnostics);
+    staging the typed feeds in the run's shared folder means free-text
+    parsing and deduplication happen once per run, and later actions read
+    compact Parquet instead of re-parsing the exports. It also cuts lineage,
+    so a lost executor recomputes from the staged tables.
+    """
+    staged = {}
+    for name, df in vars(feeds).items():
+        path = f"{folder}/{name}"
+        df.write.mode("error").parquet(path)
+        staged[name] = df.sparkSession.read.parquet(path)
+    return CleanFeeds(**staged)
+
+
 def _identified(df: DataFrame, rules: StaffingRules) -> DataFrame:
     return df.where(F.col("person_id") != "") if rules.drop_blank_ids else df
 

@@ -107,7 +107,12 @@ def run_report(
     show_diagnostics: bool = True,
 ) -> DataFrame:
     """Build the report from clean feeds, print diagnostics, write all three
-    tables under the snapshot date, and return the written store summary."""
+    tables under the snapshot date, and return the written store summary.
+
+    The clean feeds are staged once in a new run folder first, so every
+    output reads them instead of re-parsing the exports.
+    """
+    feeds = daily.stage_feeds(feeds, run_folder(spark, "daily_report_feeds"))
     report = build_daily_report(feeds, rules)
     if show_diagnostics:
         print_diagnostics(report)
@@ -195,7 +200,7 @@ def daily_report_sink(spark: SparkSession, root: str, rules: StaffingRules = DEF
 
     The rerun replaces only its own date's partitions.
     """
-    feeds = load(spark, root, rules)
+    feeds = daily.stage_feeds(load(spark, root, rules), run_folder(spark, "daily_report_sink_feeds"))
     output = run_folder(spark, "daily_report_sink")
     previous = rules.with_(as_of=rules.as_of - dt.timedelta(days=1))
     for run in (rules, previous, rules):
