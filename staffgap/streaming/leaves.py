@@ -24,7 +24,14 @@ from staffgap.plans import daily
 from staffgap.sources import tables as t
 from staffgap.sources.tables import read_feeds, read_table
 from staffgap.sources.workspace import run_folder
-from staffgap.streaming.snapshots import file_stream, latest_snapshot, latest_version, publish, run_available
+from staffgap.streaming.snapshots import (
+    current_by_key,
+    file_stream,
+    latest_snapshot,
+    latest_version,
+    publish,
+    run_available,
+)
 
 DEFAULT_RULES = StaffingRules()
 
@@ -72,15 +79,17 @@ def stream_chosen_leave(
 
     Reads leave files from ``source`` (default: the leave table under
     ``root``), keeps per-person state across micro-batches, publishes the
-    chosen-leave table after each batch under ``output`` and returns the
-    latest table. Running again with the same ``output`` resumes from the
+    people whose chosen leave changed after each batch under ``output`` and
+    returns the current table (each person's latest published row). Running again with the same ``output`` resumes from the
     saved progress.
     """
     output = output or run_folder(spark, "stream_chosen_leave")
     leaves = clean.clean_leaves(_stream(spark, root, t.LEAVES, files_per_batch, source))
     state = chosen_leave_state(leaves, rules.as_of)
-    run_available(state, f"{output}/_checkpoint", lambda df, batch: publish(df, f"{output}/chosen", batch))
-    return latest_snapshot(spark, f"{output}/chosen")
+    run_available(
+        state, f"{output}/_checkpoint", lambda df, batch: publish(df, f"{output}/chosen", batch), output_mode="update"
+    )
+    return current_by_key(spark, f"{output}/chosen", "person_id")
 
 
 def leave_registration_lag(
@@ -126,8 +135,8 @@ def stream_store_fte_gap(
     chosen_schema = daily.choose_leave(feeds.leaves, rules.as_of).schema
     override_schema = feeds.overrides.schema
     def refresh() -> None:
-        chosen = latest_snapshot(spark, chosen_folder, chosen_schema)
-        overrides = latest_snapshot(spark, override_folder, override_schema)
+        chosen = current_by_key(spark, chosen_folder, "person_id", chosen_schema)
+        overrides = current_by_key(spark, override_folder, "person_id", override_schema)
         people = daily.person_fte(feeds, rules, chosen=chosen, overrides=overrides)
         totals = staffing.store_totals(people, weight="weight", blank_heads=rules.drop_blank_ids)
         summary = staffing.store_summary(totals, feeds.budget)
@@ -143,7 +152,7 @@ def stream_store_fte_gap(
         refresh()
 
     leaves = clean.clean_leaves(_stream(spark, root, t.LEAVES, files_per_batch, None))
-    run_available(chosen_leave_state(leaves, rules.as_of), f"{output}/_checkpoint_leaves", on_leaves)
+    run_available(chosen_leave_state(leaves, rules.as_of), f"{output}/_checkpoint_leaves", on_leaves, "update")
     hr = _stream(spark, root, t.HR_MASTER, files_per_batch, None)
-    run_available(override_state(hr), f"{output}/_checkpoint_overrides", on_overrides)
+    run_available(override_state(hr), f"{output}/_checkpoint_overrides", on_overrides, "update")
     return latest_snapshot(spark, summary_folder).orderBy("cost_center")

@@ -1,11 +1,15 @@
-"""Publishing a streaming result as versioned snapshot tables.
-
-Each micro-batch writes the full current result as partition
-``version=<batch id>`` of a Parquet table and then appends the version to a
-small manifest. A batch replayed after a failure rewrites the same
-partition (dynamic partition overwrite), so publishing is idempotent and a
-restart from the checkpoint never double-counts. Readers take the greatest
-version listed in the manifest.
+"""Publishing a streaming result as versioned tables.
+
+Each micro-batch writes its output as partition ``version=<batch id>`` of a
+Parquet table and then appends the version to a small manifest. A batch
+replayed after a failure rewrites the same partition (dynamic partition
+overwrite), so publishing is idempotent and a restart from the checkpoint
+never double-counts.
+
+Two ways to read: a *snapshot* table (complete output, small state) is the
+greatest published version; a *keyed* table (update output, one row per key
+that changed) is, per key, the row of the greatest published version. Keyed
+publication writes only what changed in a batch, however large the state.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staffgap.operators.relational import keep_last
+
 
 def file_stream(
     spark: SparkSession,
@@ -70,6 +76,18 @@ def latest_snapshot(spark: SparkSession, folder: str, schema: StructType | None
     return table.where(F.col("version") == F.lit(version)).drop("version")
 
 
+def current_by_key(spark: SparkSession, folder: str, key: str, schema: StructType | None = None) -> DataFrame:
+    """The current row of every key of a keyed table (empty with ``schema``
+    before the first publication)."""
+    version = latest_version(spark, folder)
+    if version is None:
+        if schema is None:
+            raise FileNotFoundError(f"nothing published under {folder}")
+        return spark.createDataFrame([], schema)
+    table = spark.read.parquet(f"{folder}/snapshots").where(F.col("version") <= F.lit(version))
+    return keep_last(table, key, order="version").drop("version")
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
