@@ -17,7 +17,7 @@ from staffgap.operators.leaves import is_medical
 from staffgap.operators.relational import decimals_to_double, keep_first_ranked
 from staffgap.plans import daily
 from staffgap.sources.tables import read_feeds
-from staffgap.sources.workspace import run_folder
+from staffgap.sources.workspace import new_write_id, run_folder
 
 DEFAULT_RULES = StaffingRules()
 REPORT_TABLES = ("person_detail", "store_summary", "store_pivot")
@@ -70,26 +70,42 @@ def build_daily_report(feeds: daily.CleanFeeds, rules: StaffingRules = DEFAULT_R
     )
 
 
-def write_report(tables: dict[str, DataFrame], path: str, as_of: dt.date, fmt: str = "parquet") -> None:
-    """Write each table under ``<path>/<table>/as_of=<date>``.
+def write_report(tables: dict[str, DataFrame], path: str, as_of: dt.date, fmt: str = "parquet") -> str:
+    """Write each table under ``<path>/<table>/as_of=<date>/run=<id>``.
 
-    Dynamic partition overwrite replaces only that date's partition, so a
-    rerun on the same day replaces its own output and leaves other days.
+    Every run appends under a new run id and, once all tables are written,
+    records itself in ``<path>/_runs``. Readers take the latest recorded run
+    of each date, so a same-day rerun replaces that date's output and leaves
+    other dates, without deleting anything. Returns the run id.
     """
+    run = new_write_id()
+    spark = None
     for name, df in tables.items():
-        (
+        spark = df.sparkSession
+        writer = (
             decimals_to_double(df)
             .withColumn("as_of", F.lit(as_of))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("as_of")
+            .withColumn("run", F.lit(run))
+            .write.mode("append")
+            .partitionBy("as_of", "run")
             .format(fmt)
-            .save(f"{path}/{name}")
         )
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(f"{path}/{name}")
+    spark.createDataFrame([(as_of, run)], "as_of date, run string").write.mode("append").parquet(f"{path}/_runs")
+    return run
 
 
 def read_report(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(f"{path}/{table}")
+    """The latest recorded run of every date of one report table."""
+    runs = spark.read.parquet(f"{path}/_runs").groupBy("as_of").agg(F.max("run").alias("run"))
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "true")
+    data = reader.load(f"{path}/{table}")
+    # One row per date: small, and it lets Spark prune the other runs' folders.
+    return data.join(F.broadcast(runs), ["as_of", "run"]).drop("run")
 
 
 def print_diagnostics(report: DailyReport) -> None:
@@ -198,7 +214,7 @@ def daily_report_sink(spark: SparkSession, root: str, rules: StaffingRules = DEF
     """Write the report for the snapshot date and the day before, rerun the
     snapshot date, and list what the sink holds per table and date.
 
-    The rerun replaces only its own date's partitions.
+    The rerun supersedes only its own date's output.
     """
     feeds = daily.stage_feeds(load(spark, root, rules), run_folder(spark, "daily_report_sink_feeds"))
     output = run_folder(spark, "daily_report_sink")

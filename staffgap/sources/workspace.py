@@ -8,6 +8,7 @@ sub-folder, so nothing written earlier is ever removed or overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -35,3 +36,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name``."""
     return f"{shared_root(spark)}/staffgap/{name}/{uuid.uuid4().hex}"
+
+
+def new_write_id() -> str:
+    """A sortable id for one write: UTC time to the microsecond plus a random
+    suffix. Later writes sort after earlier ones."""
+    return "w" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]

@@ -1,10 +1,11 @@
 """Publishing a streaming result as versioned tables.
 
-Each micro-batch writes its output as partition ``version=<batch id>`` of a
-Parquet table and then appends the version to a small manifest. A batch
-replayed after a failure rewrites the same partition (dynamic partition
-overwrite), so publishing is idempotent and a restart from the checkpoint
-never double-counts.
+Each micro-batch appends its output under ``version=<batch id>/write=<id>``
+of a Parquet table and then records ``(version, write)`` in a small
+manifest. A batch replayed after a failure writes the same version again
+under a new write id; readers use only the latest recorded write of each
+version, so publishing is idempotent, a restart from the checkpoint never
+double-counts, and nothing is deleted.
 
 Two ways to read: a *snapshot* table (complete output, small state) is the
 greatest published version; a *keyed* table (update output, one row per key
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffgap.operators.relational import keep_last
+from staffgap.sources.workspace import new_write_id
 
 
 def file_stream(
@@ -41,28 +43,42 @@ def file_stream(
 
 
 def publish(df: DataFrame, folder: str, version: int) -> None:
-    """Write ``df`` as snapshot ``version`` of the table at ``folder``."""
+    """Append ``df`` as a write of ``version`` of the table at ``folder``."""
+    write = new_write_id()
     (
         df.withColumn("version", F.lit(version).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
+        .withColumn("write", F.lit(write))
+        .write.mode("append")
+        .partitionBy("version", "write")
         .parquet(f"{folder}/snapshots")
     )
-    df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
+    df.sparkSession.createDataFrame([(version, write)], "version long, write string").write.mode("append").parquet(
         f"{folder}/manifest"
     )
 
 
-def latest_version(spark: SparkSession, folder: str) -> int | None:
-    """Greatest published version, or None before the first publication."""
+def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(f"{folder}/manifest").agg(F.max("version")).first()
+        manifest = spark.read.parquet(f"{folder}/manifest")
+        manifest.schema  # resolves the path
+        return manifest
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return None if row is None else row[0]
+
+
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Greatest published version, or None before the first publication."""
+    manifest = _manifest(spark, folder)
+    if manifest is None:
+        return None
+    return manifest.agg(F.max("version")).first()[0]
+
+
+def _latest_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest recorded write of every version (one row per micro-batch)."""
+    return _manifest(spark, folder).groupBy("version").agg(F.max("write").alias("write"))
 
 
 def latest_snapshot(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
@@ -72,8 +88,9 @@ def latest_snapshot(spark: SparkSession, folder: str, schema: StructType | None
         if schema is None:
             raise FileNotFoundError(f"nothing published under {folder}")
         return spark.createDataFrame([], schema)
+    writes = _latest_writes(spark, folder).where(F.col("version") == F.lit(version))
     table = spark.read.parquet(f"{folder}/snapshots")
-    return table.where(F.col("version") == F.lit(version)).drop("version")
+    return table.join(F.broadcast(writes), ["version", "write"]).drop("version", "write")
 
 
 def current_by_key(spark: SparkSession, folder: str, key: str, schema: StructType | None = None) -> DataFrame:
@@ -84,8 +101,8 @@ def current_by_key(spark: SparkSession, folder: str, key: str, schema: StructTyp
         if schema is None:
             raise FileNotFoundError(f"nothing published under {folder}")
         return spark.createDataFrame([], schema)
-    table = spark.read.parquet(f"{folder}/snapshots").where(F.col("version") <= F.lit(version))
-    return keep_last(table, key, order="version").drop("version")
+    table = spark.read.parquet(f"{folder}/snapshots").join(F.broadcast(_latest_writes(spark, folder)), ["version", "write"])
+    return keep_last(table.drop("write"), key, order="version").drop("version")
 
 
 def run_available(

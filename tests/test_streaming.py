@@ -66,3 +66,30 @@ def test_store_gap_stream_matches_batch_summary(spark, small_root):
 
     streamed = streams.stream_store_fte_gap(spark, small_root)
     assert as_bag(streamed.collect()) == as_bag(report.store_fte_summary(spark, small_root).collect())
+
+
+def test_replayed_version_supersedes_without_duplicates(spark):
+    from staffgap.streaming.snapshots import current_by_key, latest_snapshot, publish
+
+    folder = tempfile.mkdtemp(prefix="staffgap-publish-")
+    schema = "person_id string, value int"
+    publish(spark.createDataFrame([("a", 1), ("b", 1)], schema), folder, 0)
+    publish(spark.createDataFrame([("a", 2)], schema), folder, 1)
+    # Batch 1 replayed after a failure, with the same content.
+    publish(spark.createDataFrame([("a", 2)], schema), folder, 1)
+    assert sorted(map(tuple, latest_snapshot(spark, folder).collect())) == [("a", 2)]
+    assert sorted(map(tuple, current_by_key(spark, folder, "person_id").collect())) == [("a", 2), ("b", 1)]
+
+
+def test_report_rerun_supersedes_its_date_only(spark, tmp_path):
+    import datetime as dt
+
+    from staffgap.plans.report import read_report, write_report
+
+    out = str(tmp_path / "sink")
+    day, before = dt.date(2026, 2, 5), dt.date(2026, 2, 4)
+    write_report({"t": spark.createDataFrame([(1,), (2,)], "x int")}, out, day)
+    write_report({"t": spark.createDataFrame([(9,)], "x int")}, out, before)
+    write_report({"t": spark.createDataFrame([(3,)], "x int")}, out, day)
+    got = sorted((r.as_of, r.x) for r in read_report(spark, out, "t").collect())
+    assert got == [(before, 9), (day, 3)]
