@@ -36,5 +36,5 @@ def small_root(data_root):
 
 
 @pytest.fixture(scope="session")
-def oracle_root(data_root):
+def medium_root(data_root):
     return os.path.join(data_root, "sf0.01")

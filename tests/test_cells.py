@@ -49,10 +49,10 @@ def test_glob_patterns_match_whole_names():
     assert not rx.match("Lista_de_Empleados_Talana_2024.csv")
 
 
-def test_deduplications_give_one_row_per_key(spark, oracle_root):
-    chosen_rows = leaves.chosen_leave(spark, oracle_root)
+def test_deduplications_give_one_row_per_key(spark, medium_root):
+    chosen_rows = leaves.chosen_leave(spark, medium_root)
     assert chosen_rows.count() == chosen_rows.select("person_id").distinct().count()
-    titles = clean.clean_titles(read_table(spark, oracle_root, "hr_master"))
+    titles = clean.clean_titles(read_table(spark, medium_root, "hr_master"))
     assert titles.count() == titles.select("person_id").distinct().count()
     df = spark.createDataFrame([(1, "a", 1), (1, "b", 3), (2, "c", 2), (1, "d", 2)], "k int, v string, source_row int")
     assert sorted((r.k, r.v) for r in keep_last(df, "k").collect()) == [(1, "b"), (2, "c")]

@@ -14,17 +14,17 @@ from staffgap.plans import leaves, report, stores
 from staffgap.sources.tables import read_table
 
 
-def test_approx_headcount_within_error(spark, oracle_root):
-    exact = {r.cost_center: r.headcount for r in stores.roster_headcount_by_store(spark, oracle_root).collect()}
-    approx = {r.cost_center: r.approx_headcount for r in stores.approx_roster_headcount(spark, oracle_root).collect()}
+def test_approx_headcount_within_error(spark, medium_root):
+    exact = {r.cost_center: r.headcount for r in stores.roster_headcount_by_store(spark, medium_root).collect()}
+    approx = {r.cost_center: r.approx_headcount for r in stores.approx_roster_headcount(spark, medium_root).collect()}
     assert set(approx) == set(exact)
     for cc, n in exact.items():
         assert approx[cc] == n if n < 50 else abs(approx[cc] - n) <= 0.05 * n
 
 
-def test_leave_quantiles_within_rank_error(spark, oracle_root):
-    got = {r.category: r for r in leaves.approx_leave_duration_quantiles(spark, oracle_root).collect()}
-    rows = clean.clean_leaves(read_table(spark, oracle_root, "leave_records")).where(
+def test_leave_quantiles_within_rank_error(spark, medium_root):
+    got = {r.category: r for r in leaves.approx_leave_duration_quantiles(spark, medium_root).collect()}
+    rows = clean.clean_leaves(read_table(spark, medium_root, "leave_records")).where(
         F.col("duration_days").isNotNull()
     ).select(leave_category("leave_type").alias("category"), "duration_days").collect()
     by_category = {}
@@ -42,9 +42,9 @@ def test_leave_quantiles_within_rank_error(spark, oracle_root):
             assert lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n
 
 
-def test_describe_matches_pandas_over_fanned_out_detail(spark, oracle_root):
-    desc = report.nominal_fte_describe(spark, oracle_root).first()
-    values = pd.Series([r.nominal_fte for r in report.person_fte_detail(spark, oracle_root).collect()])
+def test_describe_matches_pandas_over_fanned_out_detail(spark, medium_root):
+    desc = report.nominal_fte_describe(spark, medium_root).first()
+    values = pd.Series([r.nominal_fte for r in report.person_fte_detail(spark, medium_root).collect()])
     want = values.describe()
     assert desc["rows"] == want["count"]
     for ours, theirs in (("mean", "mean"), ("std", "std"), ("min", "min"), ("p25", "25%"), ("p50", "50%"),
@@ -59,9 +59,9 @@ def test_describe_interpolates_quartiles(spark):
     assert abs(row["std"] - statistics.stdev([1, 2, 3, 4])) < 1e-12
 
 
-def test_title_group_suggestion_held_out_accuracy(spark, oracle_root):
-    mapped = clean.clean_title_map(read_table(spark, oracle_root, "title_map"))
-    composition = clean.clean_composition(read_table(spark, oracle_root, "fte_composition"))
+def test_title_group_suggestion_held_out_accuracy(spark, medium_root):
+    mapped = clean.clean_title_map(read_table(spark, medium_root, "title_map"))
+    composition = clean.clean_composition(read_table(spark, medium_root, "fte_composition"))
     ranked = mapped.withColumn("_h", F.abs(F.hash("title")) % 4)
     known = ranked.where(F.col("_h") != 0).drop("_h")
     held = {r.title: r.title_group for r in ranked.where(F.col("_h") == 0).collect()}

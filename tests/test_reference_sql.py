@@ -85,13 +85,13 @@ def test_every_reference_has_a_job():
 
 
 @pytest.fixture(scope="module")
-def duck(oracle_root):
-    return duckdb_views(oracle_root)
+def duck(medium_root):
+    return duckdb_views(medium_root)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, oracle_root, duck, name):
-    df = JOBS[name](spark, oracle_root)
+def test_job_matches_reference_sql(spark, medium_root, duck, name):
+    df = JOBS[name](spark, medium_root)
     got = as_bag(df.collect())
     rel = duck.sql(REFERENCE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]

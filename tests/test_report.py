@@ -78,20 +78,20 @@ def test_golden_drop_blank_ids_counts_each_blank_row(spark):
     assert default["50A01"][3] == pytest.approx(4.65) and dropped["50A01"][3] == pytest.approx(4.65)
 
 
-def test_weighted_totals_equal_fanned_out_detail(spark, oracle_root):
-    feeds = daily.clean_feeds(read_feeds(spark, oracle_root))
+def test_weighted_totals_equal_fanned_out_detail(spark, medium_root):
+    feeds = daily.clean_feeds(read_feeds(spark, medium_root))
     weighted = summary_rows(report.decimals_to_double(daily.store_summary(feeds)))
     fanned = staffing.store_summary(staffing.store_totals(daily.person_detail(feeds)), feeds.budget)
     assert summary_rows(report.decimals_to_double(fanned)) == weighted
 
 
-def test_summary_does_not_depend_on_partitioning(spark, oracle_root):
-    base = summary_rows(report.store_fte_summary(spark, oracle_root))
+def test_summary_does_not_depend_on_partitioning(spark, medium_root):
+    base = summary_rows(report.store_fte_summary(spark, medium_root))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         for n in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            assert summary_rows(report.store_fte_summary(spark, oracle_root)) == base
+            assert summary_rows(report.store_fte_summary(spark, medium_root)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
@@ -111,19 +111,19 @@ def test_daily_fte_report_writes_under_date(spark, golden_root, tmp_path):
     assert os.path.isdir(os.path.join(out, "person_detail", "as_of=2026-02-05"))
 
 
-def test_diagnostics_are_bounded(spark, oracle_root):
-    top = report.top_nominal_fte_values(spark, oracle_root).collect()
+def test_diagnostics_are_bounded(spark, medium_root):
+    top = report.top_nominal_fte_values(spark, medium_root).collect()
     assert len(top) <= 15 and [r.rank for r in top] == list(range(1, len(top) + 1))
-    sample = report.sample_title_mappings(spark, oracle_root).collect()
+    sample = report.sample_title_mappings(spark, medium_root).collect()
     assert len(sample) == 25 and [r.first_row for r in sample] == sorted(r.first_row for r in sample)
-    desc = report.nominal_fte_describe(spark, oracle_root).first()
-    counts = report.nominal_fte_value_counts(spark, oracle_root).agg(F.sum("rows")).first()[0]
-    assert desc["rows"] == counts == report.person_fte_detail(spark, oracle_root).count()
+    desc = report.nominal_fte_describe(spark, medium_root).first()
+    counts = report.nominal_fte_value_counts(spark, medium_root).agg(F.sum("rows")).first()[0]
+    assert desc["rows"] == counts == report.person_fte_detail(spark, medium_root).count()
     assert desc["min"] <= desc["p25"] <= desc["p50"] <= desc["p75"] <= desc["max"]
 
 
-def test_summary_plan_stays_in_the_jvm(spark, oracle_root, capsys):
-    report.store_fte_summary(spark, oracle_root).explain("formatted")
+def test_summary_plan_stays_in_the_jvm(spark, medium_root, capsys):
+    report.store_fte_summary(spark, medium_root).explain("formatted")
     plan = capsys.readouterr().out
     assert "Python" not in plan and "ArrowEval" not in plan
     # Per-person choices keep one row per key before their shuffle.
