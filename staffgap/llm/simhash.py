@@ -73,7 +73,7 @@ def links_within(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]
         queue, rest = [rest[0]], rest[1:]
         while queue and rest.size:
             value = queue.pop()
-            near = np.bitwise_count(rest ^ value) <= bits
+            near = np.bitwise_count((rest ^ value).view(np.uint64)) <= bits
             found, rest = rest[near], rest[~near]
             ends[0].append(np.full(found.size, value))
             ends[1].append(found)
