@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgap.llm import packing, sharding, simhash, token_files
+from staffgap.llm import licences, neighbours, packing, sharding, simhash, token_files
 from staffgap.llm.tables import stage
 from staffgap.llm.text_encoding import tokenizer_path
 from staffgap.sources.tables import read_table
@@ -40,3 +40,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), size=2048, end_id=0)
     pieces = stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
     return packing.pack_sequences(pieces, 2048, ["doc_id", "piece"])
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest vectors to every 50th of the embeddings."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def license_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and passages of every document, as counts and labels."""
+    found = licences.scan_licences(read_table(spark, root, "documents"))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
+    starts = F.col("places.word")
+    best = F.coalesce(F.array_max("spans.share"), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("places.label").alias("base_labels"), labels("places.label", "spans.label").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
+    )
