@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgap.llm import licences, neighbours, packing, sharding, simhash, token_files
+from staffgap.llm import decontamination, licences, neighbours, packing, quality, sharding, simhash, token_files
 from staffgap.llm.tables import stage
 from staffgap.llm.text_encoding import tokenizer_path
 from staffgap.sources.tables import read_table
@@ -59,3 +59,19 @@ def license_passages(spark: SparkSession, root: str) -> DataFrame:
         labels("places.label").alias("base_labels"), labels("places.label", "spans.label").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document and whether it is good enough to keep."""
+    trusted = trusted_documents(read_table(spark, root, "labels"))
+    return quality.classify_quality(read_table(spark, root, "documents"), trusted)
