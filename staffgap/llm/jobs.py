@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgap.llm import decontamination, licences, neighbours, packing, quality, sharding, simhash, token_files
+from staffgap.llm import (
+    decontamination, language, licences, neighbours, packing, quality, secret_tags, sharding, simhash, token_files,
+)
 from staffgap.llm.tables import stage
 from staffgap.llm.text_encoding import tokenizer_path
 from staffgap.sources.tables import read_table
@@ -75,3 +77,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document and whether it is good enough to keep."""
     trusted = trusted_documents(read_table(spark, root, "labels"))
     return quality.classify_quality(read_table(spark, root, "documents"), trusted)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document. A third of the documents, told by a checksum of
+    their id, takes no part in learning."""
+    docs = read_table(spark, root, "documents")
+    held_out = lambda doc_id: F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+    found = language.label_languages(docs, usable=~held_out("doc_id"))
+    return found.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of their places and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = secret_tags.find_secrets(docs, secret_tags.learn_secrets(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    sure = secret_tags.span_list(F.filter("secrets", lambda x: x["kind"] != "tagged"))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(sure, 256).alias("base_sha256"),
+        secret_tags.span_list(F.col("secrets")).alias("spans"),
+    )
