@@ -161,7 +161,10 @@ def learn_secrets(docs: DataFrame, texts: int = 4000, chars: int = 4000) -> Secr
     )
     known = []
     for hinted in (True, False):
-        rows = passages.where(F.col("hinted") == hinted).orderBy("order").limit(texts // 2).collect()
+        # The passages' hashes are ordered first, so that no task sends more than those.
+        own = passages.where(F.col("hinted") == hinted)
+        first = own.select("order").orderBy("order").limit(texts // 2).collect()
+        rows = own.where(F.col("order") <= first[-1][0]).orderBy("order").limit(texts // 2).collect() if first else []
         for row in rows:
             known += [(features, taught_tags(row["text"], tokens)) for tokens, features in runs(row["text"])]
     tagger = SecretTagger()

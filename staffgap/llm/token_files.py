@@ -42,7 +42,10 @@ def bits_for(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids one after the other, ``bits`` each, lowest bit first."""
-    wide = np.unpackbits(np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    raw = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0 and not raw[:, bits // 8 :].any():
+        return raw[:, : bits // 8].tobytes()
+    wide = np.unpackbits(raw, axis=1, bitorder="little")
     if wide[:, bits:].any():
         raise ValueError(f"an id does not fit {bits} bits")
     return np.packbits(wide[:, :bits], bitorder="little").tobytes()
@@ -50,6 +53,10 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of ``packed``."""
+    if bits % 8 == 0:
+        raw = np.zeros((count, 4), np.uint8)
+        raw[:, : bits // 8] = np.frombuffer(packed, np.uint8, count * bits // 8).reshape(count, -1)
+        return raw.view("<u4").ravel()
     flat = np.unpackbits(np.frombuffer(packed, np.uint8), count=count * bits, bitorder="little")
     wide = np.zeros((count, 32), np.uint8)
     wide[:, :bits] = flat.reshape(count, bits)
@@ -173,7 +180,7 @@ def read_token_files(files: DataFrame, measure: Callable[[np.ndarray], int], nam
                     name: pa.array([measure(every[a:b]) for a, b in zip(file.starts[:-1], file.starts[1:])], pa.int64()),
                 })
 
-    dealt = files.repartition("file_no")
+    dealt = files.repartition(max(1, files.count()), "file_no")
     return dealt.mapInArrow(read, f"doc_id long, start long, n_tokens long, {name} long")
 
 
