@@ -22,8 +22,8 @@ from staffgap.sources.tables import read_table
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id isn't in ``dropped``; those without an id stay."""
-    ids = dropped.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct()
-    return docs.join(stage(ids, "dropped-documents"), F.col("doc_id") == F.col("_id"), "left_anti")
+    ids = stage(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped-documents")
+    return docs.alias("docs").join(ids.alias("dropped"), F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -118,5 +118,5 @@ def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
     for each shard. ``placed`` is a table of :func:`shard_documents`; rows that
     repeat an id are each written once, in the shard of the smallest number."""
     of = placed.groupBy(F.col("doc_id").alias("_id")).agg(F.min("shard").alias("shard"))
-    joined = docs.drop("shard").join(of, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    joined = docs.drop("shard").join(of, docs["doc_id"].eqNullSafe(of["_id"])).drop(of["_id"])
     joined.write.partitionBy("shard").parquet(folder)
