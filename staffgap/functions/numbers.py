@@ -13,7 +13,7 @@ PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 # Internal numeric type for FTE amounts: exact sums that do not depend on how
 # rows are partitioned. Reports cast to double.
-FTE_TYPE = "decimal(18,6)"
+FTE_TYPE = "decimal(38,6)"
 
 
 def _trimmed(c: Column) -> Column:
@@ -21,13 +21,15 @@ def _trimmed(c: Column) -> Column:
 
 
 def to_number(c) -> Column:
-    """A plain decimal as ``decimal(18,6)``, or NULL if the text is anything else.
+    """A plain decimal as ``double``, or NULL if the text is anything else.
 
+    The value isn't rounded, so that range checks see what the text says; amounts
+    become ``FTE_TYPE`` where they enter a sum.
     Surrounding white space is allowed; ``0,5``, ``NaN``, ``#N/A`` and ``''``
     give NULL.
     """
     text = _trimmed(_col(c).cast("string"))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(FTE_TYPE))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def to_number_comma(c) -> Column:

@@ -16,7 +16,7 @@ def id_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
         normalize_id(F.col(column)).alias("_id"), F.col(column).isNull().cast("long").alias("_null")
     ).groupBy("_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_null").alias("_nulls"))
     return per_id.agg(
-        F.sum("_rows").cast("long").alias("rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("null_rows"),
         F.coalesce(F.sum(F.when(F.col("_id") == "", F.col("_rows"))), F.lit(0)).cast("long").alias("blank_rows"),
         F.max("_rows").alias("_top"),
@@ -26,7 +26,7 @@ def id_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
         "rows",
         "null_rows",
         "blank_rows",
-        (F.col("_top") / F.col("rows")).alias("top_share"),
+        F.try_divide("_top", "rows").alias("top_share"),
     )
 
 

@@ -13,13 +13,17 @@ from staffgap.sources.tables import read_table
 DEFAULT_RULES = StaffingRules()
 
 
+# Where the HR system drops its exports, as the listing names it.
+EXPORT_FOLDER = "/data/hr/input"
+
+
 def _cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, t.SHEET_CELLS)
 
 
 def latest_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Newest export file per feed; fails if a feed has none."""
-    return ops.latest_export_files(read_table(spark, root, t.EXPORT_FILES))
+    return ops.latest_export_files(read_table(spark, root, t.EXPORT_FILES), EXPORT_FOLDER)
 
 
 def workbook_sheet_inventory(spark: SparkSession, root: str) -> DataFrame:

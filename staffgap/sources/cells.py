@@ -9,6 +9,7 @@ layouts differ are read by one job.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -416,26 +417,16 @@ def override_sheet_from_cells(cells: DataFrame, check: bool = True) -> DataFrame
 # Export folder ----------------------------------------------------------------
 
 
-def listing_root(listing: DataFrame) -> Column:
-    """Expression for the shallowest folder in a listing (its export folder)."""
-    return F.regexp_extract(F.col("path"), r"^(.*/)[^/]*$", 1)
-
-
-def latest_export_files(listing: DataFrame, folder: str | None = None, patterns=EXPORT_PATTERNS,
-                        check: bool = True) -> DataFrame:
+def latest_export_files(listing: DataFrame, folder: str, patterns=EXPORT_PATTERNS, check: bool = True) -> DataFrame:
     """Newest file per feed among files directly in ``folder``.
 
     ``listing`` has ``path, modified_at``. Ties on time go to the greatest
-    path. When ``folder`` is None it is the shallowest folder of the listing.
-    Fails if a feed has no file.
+    path. Files in subfolders or elsewhere don't count. Fails if a feed has no file.
     """
-    with_dir = listing.withColumn("_dir", listing_root(listing))
-    if folder is None:
-        depth = F.size(F.split(F.col("_dir"), "/"))
-        top = with_dir.agg(F.min_by(F.col("_dir"), depth).alias("_top"))
-        in_folder = with_dir.join(F.broadcast(top), F.col("_dir") == F.col("_top"), "left_semi")
-    else:
-        in_folder = with_dir.where(F.col("_dir") == (folder if folder.endswith("/") else folder + "/"))
+    # The listing may name the store that holds the files where the folder doesn't, or the other way round.
+    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    parent = F.regexp_extract(F.regexp_replace("path", store, ""), r"^(.*/)[^/]*$", 1)
+    in_folder = listing.where(parent == re.sub(store, "", folder).rstrip("/") + "/")
     feed = None
     for name, pattern in patterns.items():
         cond = name_matches(pattern)

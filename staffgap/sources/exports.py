@@ -167,7 +167,7 @@ def chosen_cells(spark: SparkSession, folder: str) -> DataFrame:
     Fails if a feed has no workbook or a chosen workbook lacks a column whose
     policy is ``error``. Only the chosen paths (one per feed) reach the driver.
     """
-    chosen = cell_ops.latest_export_files(export_listing(spark, folder), folder=None)
+    chosen = cell_ops.latest_export_files(export_listing(spark, folder), folder)
     paths = [r.path for r in chosen.select("path").collect()]
     cells = decode_files(spark, paths)
     cell_ops.enforce_schema(cell_ops.feed_schema_violations(cells), chosen.select("path"))

@@ -19,7 +19,17 @@ def test_missing_export_feed_fails(spark):
         "path string, modified_at timestamp",
     )
     with pytest.raises(FileNotFoundError, match="terminations"):
-        cell_ops.latest_export_files(listing)
+        cell_ops.latest_export_files(listing, "/in")
+
+
+def test_exports_in_other_folders_do_not_count(spark):
+    names = ["GestionAsistencia", "Copia_de_bajas", "Activos_inactivos", "Lista_Empleados_Talana",
+             "PermisosAsignados", "00 - FTE AUTORIZADO", "Agrupador 5"]
+    rows = [(f"file:/{folder}/{n}.xlsx", dt.datetime(2026, 1, 1)) for n in names for folder in ("hr/in/old", "hr/up", "x")]
+    listing = spark.createDataFrame(rows, "path string, modified_at timestamp")
+    with pytest.raises(FileNotFoundError):
+        cell_ops.latest_export_files(listing, "/hr/in")
+    assert cell_ops.latest_export_files(listing, "/hr/up/").count() == 7
 
 
 def test_latest_export_file_ties_and_subfolders(spark):
@@ -33,7 +43,7 @@ def test_latest_export_file_ties_and_subfolders(spark):
         ("/in/GestionAsistencia_d.xls", dt.datetime(2026, 6, 1)),       # old format still matches
     ]
     listing = spark.createDataFrame(rows, "path string, modified_at timestamp")
-    chosen = {r.feed: r.path for r in cell_ops.latest_export_files(listing).collect()}
+    chosen = {r.feed: r.path for r in cell_ops.latest_export_files(listing, "/in").collect()}
     assert chosen["roster"] == "/in/GestionAsistencia_d.xls"
     assert len(chosen) == 7
 

@@ -104,3 +104,8 @@ def test_store_key_exact_accents(spark):
 
 def test_report_stamp_format(spark):
     assert spark.range(1).select(sf.report_stamp(dt.date(2026, 2, 5))).first()[0] == "2026-02-05_000000"
+
+
+def test_numbers_keep_their_value(spark):
+    got = evaluate(spark, sf.to_number, ["500.0000001", "-0.0000001", "1234567890123", " 0.68 ", "1e3", "0,5"])
+    assert got == [500.0000001, -0.0000001, 1234567890123.0, 0.68, None, None]
