@@ -23,7 +23,9 @@ from staffgap.sources.tables import read_table
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id isn't in ``dropped``; those without an id stay."""
     ids = stage(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped-documents")
-    return docs.alias("docs").join(ids.alias("dropped"), F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
+    # Ids grow with the corpus, so they are never broadcast; only they are hashed, and texts needn't be sorted.
+    ids = ids.alias("dropped").hint("shuffle_hash")
+    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,8 +35,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicate_groups(docs, words=4, bits=4).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows that repeat both id and text count as one document.
+    """
+    kept = _without(docs, near_duplicate_groups(docs, words=4, bits=4).where("doc_id != component_id"))
+    return kept.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def documents_without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
