@@ -139,4 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
     a sequence's ids are those of its rows by ``offset``. Repeated rows are packed
     as often as they occur; no documents give no rows.
     """
-    return pack_sequences(stage(token_pieces(docs, tokenizer, size, end_id), "token-pieces"), size, ["doc_id", "piece"])
+    pieces = token_pieces(docs, tokenizer, size, end_id)
+    pieces = stage(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    # Places are found without the ids, which so move through one join alone.
+    places = pack_sequences(pieces.drop("ids"), size, ["doc_id", "piece"]).select(F.col("_piece").alias("_of"), "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), F.col("_piece") == F.col("_of")).drop("_piece", "_of")
