@@ -68,12 +68,14 @@ def describe_measure(df: DataFrame, col: str, weight: str | None = "weight") ->
         F.percentile(x, [0.25, 0.5, 0.75], w).alias("q"),
     )
     mean = F.col("s1") / F.col("n")
+    # Rounding in the sums must not give equal values a deviation.
+    spread = F.col("min") < F.col("max")
     variance = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1)
     return agg.select(
         F.lit(col).alias("measure"),
         F.col("n").cast("long").alias("rows"),
         F.round(mean, 12).alias("mean"),
-        F.round(F.when(F.col("n") > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))), 12).alias("std"),
+        F.round(F.when(F.col("n") > 1, F.when(spread, F.sqrt(F.greatest(variance, F.lit(0.0)))).otherwise(0.0)), 12).alias("std"),
         "min",
         F.col("q")[0].alias("p25"),
         F.col("q")[1].alias("p50"),

@@ -136,10 +136,14 @@ def person_fte(
     """One row per roster row and matched store, with its actual FTE and
     ``weight``: how many rows it becomes once every hire and termination
     record is attached (at least one each)."""
+    return with_fte(person_titles(feeds, rules), feeds, rules, chosen, overrides)
+
+
+def person_titles(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """One row per roster row and matched store, with title, title group,
+    nominal FTE and ``weight``, for uses that need no leaves or overrides."""
     hires, terminations = employment_records(feeds, rules)
-    df = staffing.attach_store(feeds.roster, feeds.budget)
-    df = with_titles(df, feeds, rules)
-    df = with_fte(df, feeds, rules, chosen, overrides)
+    df = with_titles(staffing.attach_store(feeds.roster, feeds.budget), feeds, rules)
     df = df.join(record_counts(hires, "hire_records"), "person_id", "left")
     df = df.join(record_counts(terminations, "termination_records"), "person_id", "left")
     weight = F.greatest(F.coalesce("hire_records", F.lit(0)), F.lit(1)) * F.greatest(

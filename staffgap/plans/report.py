@@ -47,7 +47,7 @@ class DailyReport:
 
 
 def diagnostics(people: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Checks printed with every report, computed on the weighted person table."""
+    """Checks printed with every report, computed on the weighted table of people's titles."""
     return {
         "top_unmapped_titles": diag.top_unmapped_titles(people, rules.top_unmapped),
         "nominal_fte_describe": diag.describe_measure(people, "nominal_fte"),
@@ -66,7 +66,7 @@ def build_daily_report(feeds: daily.CleanFeeds, rules: StaffingRules = DEFAULT_R
         person_detail=daily.person_detail(feeds, rules),
         store_summary=summary,
         store_pivot=staffing.store_pivot(summary),
-        diagnostics=diagnostics(people, rules),
+        diagnostics=diagnostics(daily.person_titles(feeds, rules), rules),
     )
 
 
@@ -234,7 +234,7 @@ def daily_report_sink(spark: SparkSession, root: str, rules: StaffingRules = DEF
 
 
 def _people(spark, root, rules):
-    return daily.person_fte(load(spark, root, rules), rules)
+    return daily.person_titles(load(spark, root, rules), rules)
 
 
 def nominal_fte_describe(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:

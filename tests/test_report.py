@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
 from staffgap.operators import staffing
+from staffgap.operators.diagnostics import describe_measure
 from staffgap.plans import daily, report
 from staffgap.sources.tables import read_feeds
 from tests.fixtures import GOLDEN, write_tables
@@ -129,3 +130,15 @@ def test_summary_plan_stays_in_the_jvm(spark, medium_root, capsys):
     # Per-person choices keep one row per key before their shuffle.
     assert "WindowGroupLimit" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_equal_values_have_no_deviation(spark):
+    rows = spark.range(1000).selectExpr("cast(0.68 as decimal(18,6)) as nominal_fte", "3L as weight")
+    found = describe_measure(rows, "nominal_fte").first()
+    assert (found["rows"], found["mean"], found["std"]) == (3000, 0.68, 0.0)
+
+
+def test_title_diagnostics_read_no_leaves(spark, golden_root, capsys):
+    report.top_unmapped_titles(spark, golden_root).explain()
+    plan = capsys.readouterr().out
+    assert "staff_roster" in plan and "leave_records" not in plan
