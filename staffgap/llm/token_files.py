@@ -33,6 +33,8 @@ from staffgap.sources.workspace import run_folder
 MAGIC = b"TOKENIDS"
 BLOCK_IDS = 4096
 NULL_ID = -(2**63)
+# Widths that are integers of their own, so that no bits need moving.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 
 def bits_for(vocabulary: int) -> int:
@@ -42,21 +44,19 @@ def bits_for(vocabulary: int) -> int:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids one after the other, ``bits`` each, lowest bit first."""
+    if ids.size and int(ids.max()) >> bits:
+        raise ValueError(f"an id does not fit {bits} bits")
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     raw = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
-    if bits % 8 == 0 and not raw[:, bits // 8 :].any():
-        return raw[:, : bits // 8].tobytes()
     wide = np.unpackbits(raw, axis=1, bitorder="little")
-    if wide[:, bits:].any():
-        raise ValueError(f"an id does not fit {bits} bits")
     return np.packbits(wide[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of ``packed``."""
-    if bits % 8 == 0:
-        raw = np.zeros((count, 4), np.uint8)
-        raw[:, : bits // 8] = np.frombuffer(packed, np.uint8, count * bits // 8).reshape(count, -1)
-        return raw.view("<u4").ravel()
+    if bits in WHOLE:
+        return np.frombuffer(packed, WHOLE[bits], count).astype("<u4")
     flat = np.unpackbits(np.frombuffer(packed, np.uint8), count=count * bits, bitorder="little")
     wide = np.zeros((count, 32), np.uint8)
     wide[:, :bits] = flat.reshape(count, bits)
