@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
 from staffgap.functions import normalize_id, normalize_text, to_date_dayfirst
-from staffgap.operators.relational import keep_first_ranked
+from staffgap.operators.relational import keep_computed, keep_first_ranked
 
 DEFAULT_RULES = StaffingRules()
 
@@ -90,21 +90,29 @@ def long_medical_leave_people(chosen: DataFrame, rules: StaffingRules = DEFAULT_
     ).select("person_id", "source_row", "leave_type", "start_date", "end_date", "duration_days")
 
 
-def hidden_medical_leaves(leaves: DataFrame, chosen: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+def chosen_among_current(leaves: DataFrame, as_of: dt.date, *totals: Column) -> DataFrame:
+    """Per person with a current leave: ``chosen_type`` and ``chosen_duration``
+    of the leave that :func:`choose_leave` keeps, which is a current one, and
+    ``totals`` over all current leaves. The register is read once."""
+    # Greatest first, as in choice_order: a missing value loses, except that of source_row.
+    order = F.struct("duration_days", "start_date", F.coalesce(-F.col("source_row"), F.lit(2**63 - 1)))
+    best = F.max_by(F.struct("leave_type", "duration_days"), order).alias("_best")
+    people = with_current(leaves, as_of).where("is_current").groupBy("person_id").agg(best, *totals)
+    return people.select(
+        "*", F.col("_best.leave_type").alias("chosen_type"), F.col("_best.duration_days").alias("chosen_duration")
+    )
+
+
+def hidden_medical_leaves(leaves: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """People with a long current medical leave that the choice did not pick,
     because another current leave won; their FTE is not zeroed."""
-    long_medical = (
-        with_current(leaves, rules.as_of)
-        .where(F.col("is_current") & is_medical("leave_type", rules) & (F.col("duration_days") > rules.max_leave_days))
-        .groupBy("person_id")
-        .agg(F.count(F.lit(1)).alias("hidden_leaves"), F.max("duration_days").alias("longest_hidden"))
+    long_medical = is_medical("leave_type", rules) & (F.col("duration_days") > rules.max_leave_days)
+    people = chosen_among_current(
+        leaves, rules.as_of,
+        F.count_if(long_medical).alias("hidden_leaves"),
+        F.max(F.when(long_medical, F.col("duration_days"))).alias("longest_hidden"),
     )
-    masked = chosen.where(~is_medical("leave_type", rules)).select(
-        "person_id",
-        F.col("leave_type").alias("chosen_type"),
-        F.col("duration_days").alias("chosen_duration"),
-    )
-    return masked.join(long_medical, "person_id").select(
+    return people.where((F.col("hidden_leaves") > 0) & ~is_medical("chosen_type", rules)).select(
         "person_id", "chosen_type", "chosen_duration", "hidden_leaves", "longest_hidden"
     )
 
@@ -242,17 +250,18 @@ def leave_quarantine(raw: DataFrame) -> DataFrame:
         .when(end < start, F.lit("end_before_start"))
         .when(normalize_id(F.col("rut")) == "", F.lit("blank_id"))
     )
-    return raw.select("source_row", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return keep_computed(raw.select("source_row", reason.alias("reason")), F.col("reason").isNotNull())
 
 
 def registration_lag_rows(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Leaves with a start and a registration time, with their lag in days."""
     start = to_date_dayfirst(F.col("fecha_inicio"))
-    return raw.select(
+    rows = raw.select(
         F.to_date("registrado_en").alias("registered_on"),
         leave_category(normalize_text(F.col("tipo_permiso")), rules).alias("category"),
         F.datediff(F.to_date("registrado_en"), start).alias("lag_days"),
-    ).where(F.col("registered_on").isNotNull() & F.col("lag_days").isNotNull())
+    )
+    return keep_computed(rows, F.col("registered_on").isNotNull() & F.col("lag_days").isNotNull())
 
 
 def registration_lag(rows: DataFrame, late_days: int = 15) -> DataFrame:
@@ -264,18 +273,16 @@ def registration_lag(rows: DataFrame, late_days: int = 15) -> DataFrame:
     )
 
 
-def current_leave_conflicts(leaves: DataFrame, chosen: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+def current_leave_conflicts(leaves: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """People with two or more current leaves (all overlap on the snapshot
     date), which the leave choice resolves silently: how many, of how many
     types, whether one is medical, and the type that was chosen."""
-    current = with_current(leaves, rules.as_of).where(F.col("is_current") & (F.col("person_id") != ""))
-    per_person = current.groupBy("person_id").agg(
+    people = chosen_among_current(
+        leaves.where(F.col("person_id") != ""), rules.as_of,
         F.count(F.lit(1)).alias("current_leaves"),
         F.count_distinct("leave_type").alias("leave_types"),
         F.bool_or(is_medical("leave_type", rules)).alias("has_medical"),
-    ).where(F.col("current_leaves") >= 2)
-    picked = chosen.select("person_id", F.col("leave_type").alias("chosen_type"),
-                           F.col("duration_days").alias("chosen_duration"))
-    return per_person.join(picked, "person_id").select(
+    )
+    return people.where(F.col("current_leaves") >= 2).select(
         "person_id", "current_leaves", "leave_types", "has_medical", "chosen_type", "chosen_duration"
     )

@@ -5,7 +5,8 @@ and override to get each row's actual FTE. Hire and termination records only
 multiply rows (a person hired twice appears twice), so the store summary and
 the diagnostics do not build that fan-out: each roster row carries a
 ``weight``, the number of detail rows it stands for, and sums are weighted.
-The fanned-out ``person_detail`` is built only when it is written out.
+The fanned-out ``person_detail`` is built only when it is written out, and
+there rows without a person ID keep a weight instead of being fanned out.
 """
 
 from __future__ import annotations
@@ -144,17 +145,23 @@ def person_titles(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> Da
     nominal FTE and ``weight``, for uses that need no leaves or overrides."""
     hires, terminations = employment_records(feeds, rules)
     df = with_titles(staffing.attach_store(feeds.roster, feeds.budget), feeds, rules)
+    return with_weight(df, hires, terminations)
+
+
+def with_weight(df: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
+    """Add ``weight``: the pairs of hire and termination records of the row's
+    person, where a person without records of one kind counts as having one."""
     df = df.join(record_counts(hires, "hire_records"), "person_id", "left")
     df = df.join(record_counts(terminations, "termination_records"), "person_id", "left")
     weight = F.greatest(F.coalesce("hire_records", F.lit(0)), F.lit(1)) * F.greatest(
         F.coalesce("termination_records", F.lit(0)), F.lit(1)
     )
-    return df.withColumn("weight", weight.cast("long"))
+    return df.withColumn("weight", weight.cast("long")).drop("hire_records", "termination_records")
 
 
 BASE_COLUMNS = [
     "cost_center", "authorized_fte", "hired_at", "terminated_at", "title", "title_group",
-    "title_fte", "group_fte", "nominal_fte",
+    "title_fte", "group_fte", "nominal_fte", "weight",
 ]
 DETAIL_COLUMNS = [
     "leave_type", "is_current", "duration_days", "override_fte", "has_override",
@@ -168,12 +175,18 @@ def _roster_columns(roster: DataFrame) -> list[str]:
 
 def person_base(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Roster rows with store, budget, hire and termination dates, HR title,
-    title group and nominal FTE, fanned out by every matching record."""
+    title group and nominal FTE, fanned out by every matching record.
+
+    A blank ID names nobody, so a roster row without one has no dates and stays
+    one row for each store, however many records lack an ID too. Its ``weight``
+    says how often the store totals count it; every other row has weight 1.
+    """
     hires, terminations = employment_records(feeds, rules)
+    known, blank = F.col("person_id") != "", F.col("person_id") == ""
     df = staffing.attach_store(feeds.roster, feeds.budget)
-    df = staffing.attach_hires(df, hires)
-    df = staffing.attach_terminations(df, terminations)
-    df = with_titles(df, feeds, rules)
+    df = staffing.attach_hires(df, hires.where(known))
+    df = staffing.attach_terminations(df, terminations.where(known))
+    df = with_weight(with_titles(df, feeds, rules), hires.where(blank), terminations.where(blank))
     return df.select(*_roster_columns(feeds.roster), *BASE_COLUMNS)
 
 

@@ -35,14 +35,12 @@ def long_medical_leave_people(spark: SparkSession, root: str, rules: StaffingRul
 
 def hidden_medical_leaves(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """People whose long current medical leave lost the choice to another leave."""
-    leaves = _leaves(spark, root)
-    return ops.hidden_medical_leaves(leaves, ops.choose_leave(leaves, rules.as_of), rules)
+    return ops.hidden_medical_leaves(_leaves(spark, root), rules)
 
 
 def current_leave_conflicts(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """People with several current leaves and the one the choice kept."""
-    leaves = _leaves(spark, root)
-    return ops.current_leave_conflicts(leaves, ops.choose_leave(leaves, rules.as_of), rules)
+    return ops.current_leave_conflicts(_leaves(spark, root), rules)
 
 
 def open_ended_medical_leaves(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:

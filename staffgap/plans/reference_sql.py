@@ -67,11 +67,12 @@ _ISO = "^" + WS + r"*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + WS + "*$"
 
 
 def DF(x):
-    """Day-first date, month-first fallback, ISO; time ignored."""
+    """Day-first date, month-first fallback between slashes, ISO; time ignored."""
     same_sep = f"regexp_extract({x}, '{_SEP}', 2) = regexp_extract({x}, '{_SEP}', 4)"
     a, b, y = _g(x, _SEP, 1), _g(x, _SEP, 3), _g(x, _SEP, 5)
     return (
-        f"coalesce(CASE WHEN {same_sep} THEN coalesce(try(make_date({y}, {b}, {a})), try(make_date({y}, {a}, {b}))) END, "
+        f"coalesce(CASE WHEN {same_sep} THEN coalesce(try(make_date({y}, {b}, {a})), "
+        f"CASE WHEN contains({x}, '/') THEN try(make_date({y}, {a}, {b})) END) END, "
         f"try(make_date({_g(x, _ISO, 1)}, {_g(x, _ISO, 2)}, {_g(x, _ISO, 3)})))"
     )
 
@@ -577,10 +578,13 @@ pbase AS (
          {T('r.cargo')} AS roster_title, r.nombre, r.tipo, r.turno, s.cost_center, s.authorized_fte,
          h.hired_at, tt.terminated_at, coalesce(t.title, '') AS title, m.title_group, m.title_fte, c.group_fte,
          coalesce(c.group_fte, m.title_fte, 1.0) AS nominal_fte,
+         CASE WHEN {ID('r.identificador')} <> '' THEN 1
+              ELSE greatest((SELECT count(*) FROM hires WHERE person_id = ''), 1)
+                   * greatest((SELECT count(*) FROM terms WHERE person_id = ''), 1) END AS weight,
          ch.leave_type, ch.is_current, ch.duration_days, o.override_fte
   FROM staff_roster r LEFT JOIN stores s ON {K('r.grupo')} = s.store_key
-  LEFT JOIN hires h ON h.person_id = {ID('r.identificador')}
-  LEFT JOIN terms tt ON tt.person_id = {ID('r.identificador')}
+  LEFT JOIN hires h ON h.person_id = {ID('r.identificador')} AND h.person_id <> ''
+  LEFT JOIN terms tt ON tt.person_id = {ID('r.identificador')} AND tt.person_id <> ''
   LEFT JOIN titles t ON t.person_id = {ID('r.identificador')}
   LEFT JOIN title_map_clean m ON m.title = coalesce(t.title, '')
   LEFT JOIN composition_clean c ON c.title_group = m.title_group
@@ -591,7 +595,7 @@ pbase AS (
 _BASE_SELECT = """source_row, person_id, store_label, store_key, roster_title, nombre, tipo, turno, cost_center,
        CAST(authorized_fte AS DOUBLE) AS authorized_fte, hired_at, terminated_at, title, title_group,
        CAST(title_fte AS DOUBLE) AS title_fte, CAST(group_fte AS DOUBLE) AS group_fte,
-       CAST(nominal_fte AS DOUBLE) AS nominal_fte"""
+       CAST(nominal_fte AS DOUBLE) AS nominal_fte, weight"""
 
 PERSON_BASE_SQL = f"WITH {PERSON_BASE_CTE} SELECT {_BASE_SELECT} FROM pbase"
 
@@ -637,7 +641,9 @@ FROM fte"""
 # The sink holds the snapshot date and the day before; row counts do not
 # depend on the date.
 DAILY_REPORT_SINK_SQL = f"""WITH {PERSON_CTE},
-n AS (SELECT (SELECT count(*) FROM fte) AS detail, (SELECT count(*) FROM summary) AS stores),
+n AS (SELECT (SELECT count(*) FILTER (WHERE person_id <> '')
+                     + count(DISTINCT (source_row, cost_center)) FILTER (WHERE person_id = '') FROM fte) AS detail,
+              (SELECT count(*) FROM summary) AS stores),
 dates AS (SELECT * FROM (VALUES (DATE '2026-02-05'), (DATE '2026-02-04')) v(as_of))
 SELECT 'person_detail' AS table_name, as_of, detail AS rows FROM dates, n
 UNION ALL SELECT 'store_summary', as_of, stores FROM dates, n
@@ -646,14 +652,14 @@ UNION ALL SELECT 'store_pivot', as_of, stores FROM dates, n"""
 
 STAFFING_BY_CONTRACT_SQL = f"""WITH {PERSON_BASE_CTE},
 f AS (
-  SELECT cost_center, person_id, coalesce(upper(trim(tipo)), '') AS contract_type,
+  SELECT cost_center, person_id, weight, coalesce(upper(trim(tipo)), '') AS contract_type,
          coalesce(upper(trim(turno)), '') AS shift,
          coalesce(override_fte, CASE WHEN contains(coalesce(leave_type, ''), 'LICEN') AND coalesce(is_current, false)
                   AND duration_days > 15 THEN 0 ELSE nominal_fte END, 0) AS actual_fte
   FROM pbase WHERE cost_center IS NOT NULL
 )
 SELECT s.cost_center, s.store_name, f.contract_type, f.shift, count(DISTINCT f.person_id) AS headcount,
-       CAST(sum(f.actual_fte) AS DOUBLE) AS actual_fte
+       CAST(sum(f.actual_fte * f.weight) AS DOUBLE) AS actual_fte
 FROM stores s JOIN f USING (cost_center) GROUP BY s.cost_center, s.store_name, f.contract_type, f.shift"""
 
 CURRENT_LEAVE_CONFLICTS_SQL = f"""WITH {CHOSEN_CTE},

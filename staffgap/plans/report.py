@@ -292,7 +292,9 @@ def days_zeroed(leaves: DataFrame, first: dt.date, last: dt.date, rules: Staffin
     then earliest row), so no day needs its own job.
     """
     lo, hi = F.lit(first), F.lit(last)
-    current = leaves.where((F.col("start_date") <= hi) & (F.col("end_date").isNull() | (F.col("end_date") >= lo)))
+    # A leave that ends before it starts is current on no day.
+    ends = F.col("end_date").isNull() | (F.col("end_date") >= F.greatest(F.col("start_date"), lo))
+    current = leaves.where((F.col("start_date") <= hi) & ends)
     spread = current.select(
         "person_id",
         "source_row",

@@ -44,7 +44,8 @@ def test_leave_quantiles_within_rank_error(spark, medium_root):
 
 def test_describe_matches_pandas_over_fanned_out_detail(spark, medium_root):
     desc = report.nominal_fte_describe(spark, medium_root).first()
-    values = pd.Series([r.nominal_fte for r in report.person_fte_detail(spark, medium_root).collect()])
+    detail = report.person_fte_detail(spark, medium_root).collect()
+    values = pd.Series([r.nominal_fte for r in detail for _ in range(r.weight)])
     want = values.describe()
     assert desc["rows"] == want["count"]
     for ours, theirs in (("mean", "mean"), ("std", "std"), ("min", "min"), ("p25", "25%"), ("p50", "50%"),

@@ -69,10 +69,10 @@ def test_to_timestamp_monthfirst(spark):
 def test_to_date_dayfirst(spark):
     got = evaluate(spark, sf.to_date_dayfirst, [
         "03/02/2026", "31/02/2026", "5-2-2026", "05.02.2026", "2026-02-05 10:00:00", "indefinido", "",
-        None, "2/13/2026", "sin fecha"])
+        None, "2/13/2026", "sin fecha", "02-13-2026", "02.13.2026"])
     assert got == [
         dt.date(2026, 2, 3), None, dt.date(2026, 2, 5), dt.date(2026, 2, 5), dt.date(2026, 2, 5), None, None,
-        None, dt.date(2026, 2, 13), None]
+        None, dt.date(2026, 2, 13), None, None, None]
 
 
 def test_inclusive_days(spark):

@@ -79,10 +79,28 @@ def test_golden_drop_blank_ids_counts_each_blank_row(spark):
     assert default["50A01"][3] == pytest.approx(4.65) and dropped["50A01"][3] == pytest.approx(4.65)
 
 
+def test_blank_ids_match_no_records_in_the_detail(spark):
+    tables = dict(GOLDEN)
+    # Made-up rows without an ID: 20 on the roster, 30 hires and 40 terminations.
+    tables["staff_roster"] = GOLDEN["staff_roster"] + [
+        (100 + k, None, "Sin Id", "Oxxo Ñuñoa", None, "INDEFINIDO", "NOCHE") for k in range(20)
+    ]
+    for name, count in (("hire_records", 30), ("termination_records", 40)):
+        width = len(GOLDEN[name][0])
+        tables[name] = GOLDEN[name] + [("S/I", "2025-01-01", *[None] * (width - 2))] * count
+    root = write_tables(spark, tables)
+    detail = report.person_fte_detail(spark, root)
+    assert detail.count() == 10 + 20
+    blank = detail.where("person_id = ''").select("weight", "hired_at", "terminated_at").distinct().collect()
+    assert [tuple(r) for r in blank] == [(30 * 40, None, None)]
+    totals = detail.where("cost_center = '50A01'").agg(F.sum(F.col("actual_fte") * F.col("weight"))).first()[0]
+    assert totals == pytest.approx(summary_rows(report.store_fte_summary(spark, root))["50A01"][3])
+
+
 def test_weighted_totals_equal_fanned_out_detail(spark, medium_root):
     feeds = daily.clean_feeds(read_feeds(spark, medium_root))
     weighted = summary_rows(report.decimals_to_double(daily.store_summary(feeds)))
-    fanned = staffing.store_summary(staffing.store_totals(daily.person_detail(feeds)), feeds.budget)
+    fanned = staffing.store_summary(staffing.store_totals(daily.person_detail(feeds), weight="weight"), feeds.budget)
     assert summary_rows(report.decimals_to_double(fanned)) == weighted
 
 
@@ -119,7 +137,7 @@ def test_diagnostics_are_bounded(spark, medium_root):
     assert len(sample) == 25 and [r.first_row for r in sample] == sorted(r.first_row for r in sample)
     desc = report.nominal_fte_describe(spark, medium_root).first()
     counts = report.nominal_fte_value_counts(spark, medium_root).agg(F.sum("rows")).first()[0]
-    assert desc["rows"] == counts == report.person_fte_detail(spark, medium_root).count()
+    assert desc["rows"] == counts == report.person_fte_detail(spark, medium_root).agg(F.sum("weight")).first()[0]
     assert desc["min"] <= desc["p25"] <= desc["p50"] <= desc["p75"] <= desc["max"]
 
 
