@@ -58,17 +58,25 @@ TITLE_MAP_COLUMNS = (
 )
 
 
-def _rows(sheet_cells: DataFrame, header_rows: DataFrame, specs, extra=()) -> DataFrame:
+def _rows(sheet_cells: DataFrame, header_rows: DataFrame, specs, extra=(), needed=(), or_empty=False) -> DataFrame:
     """Raw rows below each sheet's header row, one column per spec.
 
     ``header_rows`` has ``path, sheet, header_row``. Columns a file lacks are
-    NULL. ``extra`` names further columns of ``header_rows`` to carry.
+    NULL. ``extra`` names further columns of ``header_rows`` to carry. A file
+    that lacks one of the fields ``needed`` stops the run, or gives no rows with
+    ``or_empty``.
     """
     laid = sheet_cells.join(header_rows, ["path", "sheet"])
     headers = laid.where((F.col("row") == F.col("header_row")) & F.col("value").isNotNull()).select(
         "path", "col", cell_ops.normalize_header(F.col("value")).alias("header")
     ).dropDuplicates(["path", "col"])
-    resolved = cell_ops.resolve_columns(headers, header_rows.select("path"), specs).where(F.col("col").isNotNull())
+    resolved = cell_ops.resolve_columns(headers, header_rows.select("path"), specs)
+    lacking = resolved.where(F.col("col").isNull() & F.col("field").isin(*needed))
+    if or_empty:
+        laid = laid.join(lacking.select("path"), "path", "left_anti")
+    elif needed and (missing := lacking.limit(20).collect()):
+        raise cell_ops.SchemaError("required columns missing: " + ", ".join(f"{r.path}: {r.field}" for r in missing))
+    resolved = resolved.where(F.col("col").isNotNull())
     # Every row with a cell below the header is a row, even if none of its
     # cells is in a needed column.
     data = laid.where(F.col("row") > F.col("header_row")).join(
@@ -107,7 +115,7 @@ def budget_sheet_rows(cells: DataFrame, rules: StaffingRules = DEFAULT_RULES) ->
             "no CECO / NOMBRE MAESTRA header in " + ", ".join(f"{r.path} [{r.sheet}]" for r in missing)
         )
     rows = _rows(budget_cells, headers.withColumnRenamed("sheet", "sheet_name").withColumn("sheet", F.col("sheet_name")),
-                 BUDGET_COLUMNS, extra=("sheet_name",))
+                 BUDGET_COLUMNS, extra=("sheet_name",), needed=[s.field for s in BUDGET_COLUMNS])
     return rows.withColumn("zona", F.lit(None).cast("string"))
 
 
@@ -128,7 +136,7 @@ def raw_feeds_from_cells(cells: DataFrame, rules: StaffingRules = DEFAULT_RULES)
     """Raw feed tables rebuilt from the cell table of the chosen workbooks.
 
     ``cells`` should hold one workbook per feed (see :func:`chosen_cells`).
-    Feeds whose workbook lacks a required column come out empty, with their
+    Hires, terminations and leaves that lack a required column come out empty, with their
     schema, as the ``empty`` policy says; ``error`` violations are raised by
     :func:`chosen_cells`.
     """
@@ -146,8 +154,9 @@ def raw_feeds_from_cells(cells: DataFrame, rules: StaffingRules = DEFAULT_RULES)
     roster = _rows(cells, _named_sheet(cells, p["roster"], "Sheet1", 1), ROSTER_COLUMNS)
     hires = _rows(cells, _first_sheet(cells, p["hires"], 0), HIRE_COLUMNS)
     terminations = _rows(cells, _first_sheet(cells, p["terminations"], 0), TERMINATION_COLUMNS)
-    hr = _rows(cells, _first_sheet(cells, p["hr_master"], 0), HR_MASTER_COLUMNS)
-    leaves = _rows(cells, _first_sheet(cells, p["leaves"], 0), LEAVE_COLUMNS)
+    hr = _rows(cells, _first_sheet(cells, p["hr_master"], 0), HR_MASTER_COLUMNS, needed=("rut", "cargo"))
+    leaves = _rows(cells, _first_sheet(cells, p["leaves"], 0), LEAVE_COLUMNS,
+                   needed=[s.field for s in LEAVE_COLUMNS], or_empty=True)
     title_map = _rows(cells, _named_sheet(cells, p["title_map"], "AGRUPADOR", 4), TITLE_MAP_COLUMNS)
     return RawFeeds(
         roster=select(roster, ["source_row", "identificador", "nombre", "grupo", "cargo", "tipo", "turno"]),

@@ -8,7 +8,7 @@ import time
 import pytest
 
 from staffgap.plans import report
-from staffgap.sources.cells import LayoutError
+from staffgap.sources.cells import LayoutError, SchemaError
 from tests.fixtures import GOLDEN
 from tests.test_report import summary_rows
 from tests.workbook_files import write_workbook
@@ -98,6 +98,27 @@ def test_budget_sheet_without_header_fails(spark, tmp_path):
         report.run_daily_report_from_workbooks(spark, folder, output=str(tmp_path / "o"), show_diagnostics=False)
 
 
+@pytest.mark.parametrize("name, sheet, row, header", [
+    ("00 - FTE AUTORIZADO_20260206.xlsx", "MARZO_26", 2, ["CECO", "Nombre Maestra", "Zona"]),
+    ("Lista_Empleados_Talana_20260206.xlsx", "Hoja1", 0, ["RUT", "Nombre"]),
+])
+def test_missing_required_column_fails(spark, tmp_path, name, sheet, row, header):
+    folder = tempfile.mkdtemp(prefix="staffgap-exports-")
+    golden_workbooks(folder)
+    write_workbook(os.path.join(folder, name), [(sheet, _text_rows(row, header, [("50A01", "Oxxo Ñuñoa", "x")[: len(header)]]))])
+    with pytest.raises(SchemaError):
+        report.run_daily_report_from_workbooks(spark, folder, output=str(tmp_path / "o"), show_diagnostics=False)
+
+
+def test_leaves_without_an_end_column_count_as_none(spark, tmp_path):
+    folder = tempfile.mkdtemp(prefix="staffgap-exports-")
+    golden_workbooks(folder)
+    write_workbook(os.path.join(folder, "PermisosAsignados_20260206.xlsx"), [
+        ("Hoja1", _text_rows(0, ["RUT", "Tipo Permiso", "Fecha Inicio"], [("1003-3", "Licencia", "01/01/2026")]))])
+    summary = report.run_daily_report_from_workbooks(spark, folder, output=str(tmp_path / "o"), show_diagnostics=False)
+    assert summary_rows(summary)["50A01"][3] == 3.65
+
+
 def test_lenient_title_map_from_cells(spark):
     from staffgap.operators.feeds import clean_title_map_lenient
     from staffgap.sources.exports import lenient_title_map_rows
