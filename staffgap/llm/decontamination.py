@@ -4,9 +4,9 @@ Items and documents are compared by shingles of five words. Each stretch of a
 document as long as an item is a window; its SimHash fingerprint must lie
 within ``RADIUS`` bits of the item's, and the weighted similarity of their
 shingles, where a shingle counts as often as it occurs, decides. A window can
-only be similar to an item that shares shingles with it, and of all windows of
-one length that share a run of shingles none holds more of them than the one
-that begins with the run. So only windows at the start of such runs are
+only be similar to an item that shares shingles with it, and of all windows that
+share a run of shingles with one item none holds more of them than the one that
+begins with the run. So only windows at the start of each item's own runs are
 fingerprinted. All steps are DataFrame operations.
 """
 
@@ -80,14 +80,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     items = benchmark.select("item_id", shingles(text_words(F.col("text"))).alias("item_shingles"))
     items = items.withColumn("n_words", F.size("item_shingles") + SHINGLE - 1)
     items = stage(items.where(F.size("item_shingles") > 0), "benchmark-items")
-    known = items.select(F.explode("item_shingles").alias("shingle"), "n_words").groupBy("shingle")
-    known = stage(known.agg(F.collect_set("n_words").alias("lengths")), "benchmark-shingles")
+    # Items with the same words have the same runs.
+    item = F.struct(F.xxhash64("item_shingles").alias("item_key"), "n_words").alias("item")
+    known = items.select(F.explode("item_shingles").alias("shingle"), item).groupBy("shingle")
+    known = stage(known.agg(F.collect_set("item").alias("items")), "benchmark-shingles")
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     of_text = shingles(text_words(F.col("text")))
     hits = texts.select("doc_id", "text_key", F.posexplode(of_text).alias("first_word", "shingle"))
-    hits = hits.join(known, "shingle").select("doc_id", "text_key", "first_word", F.explode("lengths").alias("n_words"))
-    before = F.lag("first_word").over(Window.partitionBy("doc_id", "text_key", "n_words").orderBy("first_word"))
+    hits = hits.join(known, "shingle").select("doc_id", "text_key", "first_word", F.explode("items").alias("item"))
+    hits = hits.select("doc_id", "text_key", "first_word", "item.*")
+    before = F.lag("first_word").over(Window.partitionBy("doc_id", "text_key", "item_key", "n_words").orderBy("first_word"))
     starts = hits.withColumn("before", before).where("before is null or before < first_word - 1")
     starts = starts.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
     starts = stage(starts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "windows"), "windows")
