@@ -4,7 +4,8 @@ The automaton holds every run of words that occurs in the templates. Reading a
 text word by word, it knows at each place the longest run ending there that a
 template holds too. Long matches in the same template that follow each other
 closely form a span, and a span that covers enough of the template gives the
-text its label. A text is read once, whatever the number of templates.
+text its label. Where spans of several templates overlap, the one with the most
+matched words counts, as licences share much of their wording. A text is read once, whatever the number of templates.
 """
 
 from __future__ import annotations
@@ -36,6 +37,18 @@ TEMPLATES = (
     ("this work is licensed under the gnu general public license version 3", "gpl"),
     ("it under the terms of the gnu general public license as published by the free software foundation", "gpl"),
     ("it under the terms of the gnu lesser general public license as published by the free software foundation", "lgpl"),
+    ("it under the terms of the gnu affero general public license as published by the free software foundation", "agpl"),
+    ("this work is licensed under the gnu affero general public license version 3", "agpl"),
+    ("this work is licensed under the gnu lesser general public license version 3", "lgpl"),
+    ("licensed under a creative commons attribution sharealike 4 0 international license", "cc-by-sa"),
+    ("licensed under a creative commons attribution noderivatives 4 0 international license", "cc-by-nd"),
+    ("licensed under a creative commons attribution noncommercial sharealike 4 0 international license", "cc-by-nc-sa"),
+    ("licensed under a creative commons attribution noncommercial noderivatives 4 0 international license", "cc-by-nc-nd"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "the software is provided as is and the author disclaims all warranties", "0bsd"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
@@ -146,7 +159,8 @@ class LicenceFinder:
         return {"n_words": len(numbers), "places": places, "spans": self._spans(matches)}
 
     def _spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chains of matches in one template that cover enough of it."""
+        """Chains of matches in one template that cover enough of it, without those that
+        overlap a chain of another licence with more matched words."""
         spans = []
         for k, (words, label) in enumerate(self.templates if matches else ()):
             start = end = covered = None
@@ -162,8 +176,12 @@ class LicenceFinder:
                     start, end, covered = a, b, b - a
             for start, end, covered in [*chains, (start, end, covered)]:
                 if covered is not None and covered >= self.least_cover * len(words):
-                    spans.append((start, end, label, min(1.0, covered / len(words))))
-        return sorted(spans)
+                    spans.append((covered, covered / len(words), start, end, label))
+        kept = []
+        for covered, share, start, end, label in sorted(spans, key=lambda x: (-x[0], -x[1], x[2:])):
+            if all(end <= a or b <= start or label == other for a, b, other, _ in kept):
+                kept.append((start, end, label, min(1.0, share)))
+        return sorted(kept)
 
 
 def scan_licences(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES) -> DataFrame:
