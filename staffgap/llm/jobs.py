@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgap.llm import (
-    decontamination, language, licences, neighbours, packing, quality, secret_tags, sharding, simhash, token_files,
+    decontamination, language, lexical_search, licences, neighbours, packing, quality, secret_tags, sharding, simhash, token_files,
 )
 from staffgap.llm.tables import stage
 from staffgap.llm.text_encoding import tokenizer_path
@@ -68,6 +68,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def benchmark_matches_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by weighted terms."""
+    return lexical_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
