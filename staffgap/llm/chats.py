@@ -13,6 +13,7 @@ Only ids take part; texts are joined once, to the paths that were chosen.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,18 +62,23 @@ def _ancestors(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
     Returns the nodes with the ``total`` and ``count`` of scores on their way,
     and a table for each distance 1, 2, 4, ... with the ancestor that far ``up``.
-    Nodes whose parents form a loop have no root and keep an ``up``.
+    Nodes whose parents form a loop have no root and aren't among the first.
     """
-    far, most, jumps = stage(links, "reply-links"), links.count(), []
-    while 2 ** len(jumps) <= most and not far.where("up is not null").isEmpty():
-        jumps.append(far.where("up is not null").select(F.col("node").alias("from"), "up"))
-        beyond = far.select(F.col("node").alias("at"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("count").alias("further"))
-        joined = far.join(beyond, F.col("up") == F.col("at"), "left")
-        far = stage(joined.select(
-            "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("count") + F.coalesce("further", F.lit(0))).alias("count"),
+    far, most, jumps, rooted = stage(links, "reply-links"), links.count(), [], []
+    while True:
+        rooted.append(far.where("up is null"))
+        ways = reduce(DataFrame.unionByName, rooted)
+        open_ends = far.where("up is not null")
+        if 2 ** len(jumps) > most or open_ends.isEmpty():
+            return ways, jumps
+        jumps.append(open_ends.select(F.col("node").alias("from"), "up"))
+        # Only messages that haven't reached their root go on; those above them may have.
+        beyond = ways.unionByName(open_ends).select(
+            F.col("node").alias("at"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("count").alias("further")
+        )
+        far = stage(open_ends.join(beyond, F.col("up") == F.col("at")).select(
+            "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("count") + F.col("further")).alias("count")
         ), "reply-links")
-    return far, jumps
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learned: str = "assistant") -> DataFrame:
@@ -98,7 +104,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned: str =
     ways, jumps = _ancestors(links)
 
     answered = jumps[0].select(F.col("up").alias("node")).distinct() if jumps else ways.select("node").limit(0)
-    ends = ways.where("up is null").join(answered, "node", "left_anti").join(rows.select("node", "conv_id", "message_id"), "node")
+    ends = ways.join(answered, "node", "left_anti").join(rows.select("node", "conv_id", "message_id"), "node")
     mean = F.col("total") / F.col("count")
     best = Window.partitionBy("conv_id").orderBy(mean.desc(), "message_id", "node")
     chosen = ends.select("conv_id", "node", mean.alias("score"), F.row_number().over(best).alias("branch")).where(F.col("branch") <= branches)
