@@ -12,7 +12,6 @@ from staffgap.functions.text import (
     normalize_text,
     store_key,
     strip_accents,
-    strip_accents_exact,
 )
 from staffgap.functions.numbers import to_number, to_number_comma
 from staffgap.functions.dates import (
@@ -38,7 +37,6 @@ __all__ = [
     "report_stamp",
     "store_key",
     "strip_accents",
-    "strip_accents_exact",
     "to_date_dayfirst",
     "to_number",
     "to_number_comma",

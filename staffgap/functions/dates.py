@@ -51,14 +51,13 @@ def _stamp(year, month, day, hour=None, minute=None, second=None) -> Column:
 def to_date_dayfirst(c) -> Column:
     """Day-first date: ``d/M/yyyy``, ``d-M-yyyy``, ``d.M.yyyy`` or ``yyyy-MM-dd``.
 
-    A time of day is ignored. If the day-first reading of a date with slashes
-    isn't valid, the month-first reading is tried; anything else (``31/02/2026``,
-    ``indefinido``, ``''``) gives NULL.
+    A time of day is ignored. If the day-first reading isn't valid, the
+    month-first reading is tried, whichever separator is used; anything else
+    (``31/02/2026``, ``indefinido``, ``''``) gives NULL.
     """
     s = _col(c).cast("string")
     a, b, y, year_first = _fields(s, _ANY_SEP)
-    month_first = F.when(s.contains("/"), _stamp(y, a, b))
-    parsed = F.when(year_first, _stamp(a, b, y)).otherwise(F.coalesce(_stamp(y, b, a), month_first))
+    parsed = F.when(year_first, _stamp(a, b, y)).otherwise(F.coalesce(_stamp(y, b, a), _stamp(y, a, b)))
     return parsed.cast("date")
 
 

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from functools import lru_cache
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from staffgap.config import DISPLAY_PREFIXES, STORE_PREFIXES
 
-# The exact accent UDF runs on executors that need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Python's notion of white space: Unicode white space plus the four
 # information separators U+001C..U+001F, which Java's \s does not cover.
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
@@ -55,49 +50,46 @@ def normalize_header(c) -> Column:
     return F.upper(F.regexp_replace(spaced, r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", ""))
 
 
+def fold_accents(text: str) -> str:
+    """Compatibility decomposition without combining marks."""
+    return "".join(x for x in unicodedata.normalize("NFKD", text) if not unicodedata.combining(x))
+
+
 @lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
-    """Characters whose compatibility decomposition, without combining marks,
-    is one other character (mapped) or nothing (deleted)."""
-    mapped_from, mapped_to, deleted = [], [], []
-    for cp in range(0x80, 0x3000):
+def _accent_tables() -> tuple[str, str, str, str]:
+    """How characters fold, as literals for :func:`strip_accents`.
+
+    The first two are arguments of ``translate``: characters that fold to one
+    other character, and then those that vanish. The others are a character
+    class and a map (``str_to_map``) of characters that fold to several.
+    """
+    single, several, deleted = {}, {}, []
+    for cp in (*range(0x80, 0xD800), *range(0xE000, sys.maxunicode + 1)):
         ch = chr(cp)
-        folded = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-        if folded == ch:
-            continue
-        if len(folded) == 1:
-            mapped_from.append(ch)
-            mapped_to.append(folded)
-        elif not folded:
+        folded = fold_accents(ch)
+        if not folded:
             deleted.append(ch)
-    return "".join(mapped_from) + "".join(deleted), "".join(mapped_to)
+        # Beyond the scripts of names, only what turns into letters or digits of a key matters.
+        elif folded != ch and (cp < 0x3000 and len(folded) == 1 or re.search("[A-Za-z0-9]", folded)):
+            (single if len(folded) == 1 else several)[ch] = folded
+    return (
+        "".join((*single, *deleted)), "".join(single.values()),
+        "[" + "".join(several) + "]", "\n".join(f"{ch}\t{folded}" for ch, folded in several.items()),
+    )
 
 
 def strip_accents(c) -> Column:
     """Remove accents: NFKD decomposition with combining marks dropped.
 
-    One-to-one folds (``Ñ`` to ``N``, ``º`` to ``o``) and loose combining marks
-    are handled JVM-side with ``translate``. Characters that decompose into
-    several letters (``Ĳ``, ``½``) are left as they are; use
-    :func:`strip_accents_exact` where those matter.
+    ``Ñ`` becomes ``N``, ``Ⅱ`` becomes ``II`` and full-width letters become plain
+    ones. Characters above U+3000 whose form holds no Latin letter or
+    digit stay as they are.
     """
-    matching, replace = _accent_table()
-    return F.translate(_col(c), matching, replace)
-
-
-@F.pandas_udf(StringType())
-def _strip_accents_exact(s: pd.Series) -> pd.Series:
-    def fold(v):
-        if v is None:
-            return None
-        return "".join(x for x in unicodedata.normalize("NFKD", v) if not unicodedata.combining(x))
-
-    return s.map(fold)
-
-
-def strip_accents_exact(c) -> Column:
-    """Exact NFKD accent removal as an Arrow-batched pandas UDF (slow path)."""
-    return _strip_accents_exact(_col(c))
+    matching, replace, several, forms = _accent_tables()
+    # Cut around characters that give several; most texts are one piece, which the map doesn't know.
+    pieces = F.split(F.translate(_col(c), matching, replace), f"(?<={several})|(?={several})")
+    known = F.str_to_map(F.lit(forms), F.lit("\n"), F.lit("\t"))
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(known, piece), piece)), "")
 
 
 def _prefix_regex(prefixes) -> str:
@@ -116,7 +108,7 @@ def strip_prefixes(c, prefixes=STORE_PREFIXES) -> Column:
     return F.regexp_replace(_col(c), _prefix_regex(prefixes), "")
 
 
-def store_key(c, prefixes=STORE_PREFIXES, exact_accents: bool = False) -> Column:
+def store_key(c, prefixes=STORE_PREFIXES) -> Column:
     """Normalized store name used to match roster labels with budget names.
 
     Text normalization, accent removal, one pass of prefix removal, then every
@@ -124,9 +116,7 @@ def store_key(c, prefixes=STORE_PREFIXES, exact_accents: bool = False) -> Column
     ``OXXO TIENDA X`` gives ``X`` and ``TIENDA OXXO X`` gives ``OXXO X``.
     NULL gives ``''``.
     """
-    text = normalize_text(c)
-    folded = strip_accents_exact(text) if exact_accents else strip_accents(text)
-    unprefixed = strip_prefixes(folded, prefixes)
+    unprefixed = strip_prefixes(strip_accents(normalize_text(c)), prefixes)
     return F.btrim(F.regexp_replace(unprefixed, "[^A-Z0-9]+", " "), F.lit(" "))
 
 

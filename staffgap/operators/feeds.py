@@ -7,6 +7,8 @@ Filters run before deduplication, so the last *valid* row of a key wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,12 +107,13 @@ def clean_budget(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFr
     )
 
 
-def clean_roster(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+def clean_roster(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES, taken: Iterable[str] = ()) -> DataFrame:
     """Normalized attendance roster; every row is kept, repeats included.
 
     ``person_id`` from the ID column, ``store_label`` and its ``store_key``,
     ``roster_title`` (``''`` when the export has no title column). Other
-    columns pass through unchanged.
+    columns pass through; those named like one of these or of ``taken``, the
+    names that later steps add, get the prefix ``roster_`` until the name is free.
     """
     title = normalize_text(F.col("cargo")) if "cargo" in raw.columns else F.lit("")
     derived = {
@@ -120,8 +123,13 @@ def clean_roster(raw: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFr
         "store_key": store_key(F.col("grupo"), rules.store_prefixes),
         "roster_title": title,
     }
-    consumed = {"source_row", "identificador", "grupo", "cargo"}
-    others = [F.col(c) for c in raw.columns if c not in consumed and c not in derived]
+    names = [c for c in raw.columns if c not in ("source_row", "identificador", "grupo", "cargo")]
+    clashing, others = {*derived, *taken}, []
+    for name in names:
+        free = name
+        while free in clashing or free != name and free in names:
+            free = f"roster_{free}"
+        others.append(F.col(name).alias(free))
     return raw.select(*[v.alias(k) for k, v in derived.items()], *others)
 
 

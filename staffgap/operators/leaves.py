@@ -286,3 +286,45 @@ def current_leave_conflicts(leaves: DataFrame, rules: StaffingRules = DEFAULT_RU
     return people.where(F.col("current_leaves") >= 2).select(
         "person_id", "current_leaves", "leave_types", "has_medical", "chosen_type", "chosen_duration"
     )
+
+
+def disjoint_absences(leaves: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each person's days on leave within ``[first, last]`` as periods that don't
+    overlap: ``person_id, start_date, end_date``.
+
+    Leaves are cut to the range and reduced to one for each start day, so a
+    person has at most as many as the range has days.
+    """
+    start = F.greatest("start_date", F.lit(first))
+    end = F.least(F.coalesce("end_date", F.lit(last)), F.lit(last))
+    # A leave that ends before it starts covers no day.
+    ongoing = leaves.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    inside = ongoing.select("person_id", start.alias("start_date"), end.alias("end_date")).where("start_date <= end_date")
+    longest = inside.groupBy("person_id", "start_date").agg(F.max("end_date").alias("end_date"))
+    before = Window.partitionBy("person_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.greatest("start_date", F.date_add(F.max("end_date").over(before), 1))
+    return longest.select("person_id", rest.alias("start_date"), "end_date").where("start_date <= end_date")
+
+
+def upcoming_absence_peaks(roster: DataFrame, leaves: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Per store, the first of the ``days`` after ``as_of`` on which most of its people are on leave.
+
+    ``roster`` has ``person_id`` and ``store_key``. Each absence adds one on its
+    first day and takes one off after its last, so the people away are running
+    sums over the days on which something changes.
+    """
+    staff = roster.where("person_id != '' and store_key != ''").select("store_key", "person_id").distinct()
+    away = disjoint_absences(leaves, as_of + dt.timedelta(days=1), as_of + dt.timedelta(days=days))
+    step = lambda day, change: F.struct(day.alias("day"), F.lit(change).alias("change"))
+    steps = staff.join(away, "person_id").select(
+        "store_key", F.inline(F.array(step(F.col("start_date"), 1), step(F.date_add("end_date", 1), -1)))
+    )
+    changes = steps.groupBy("store_key", "day").agg(F.sum("change").alias("change"))
+    absent = F.sum("change").over(Window.partitionBy("store_key").orderBy("day")).alias("absent")
+    peaks = changes.select("store_key", "day", absent).groupBy("store_key").agg(
+        F.min(F.struct((-F.col("absent")).alias("fewest"), "day")).alias("peak")
+    )
+    sizes = staff.groupBy("store_key").agg(F.count("*").alias("people"))
+    return peaks.join(sizes, "store_key").select(
+        "store_key", F.col("peak.day").alias("peak_day"), (-F.col("peak.fewest")).alias("people_absent"), "people"
+    )

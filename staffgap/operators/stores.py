@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
@@ -80,6 +80,39 @@ def unmatched_store_labels(roster: DataFrame, budget: DataFrame) -> DataFrame:
     )
 
 
+def shortened(text: str, letters: int) -> Column:
+    """All texts that column ``text`` becomes with up to ``letters`` characters left out."""
+
+    def without_one(word: Column) -> Column:
+        drop = lambda at: F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))
+        places = F.when(F.length(word) > 0, F.sequence(F.lit(0), F.length(word) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, drop)
+
+    found = last = F.array(F.col(text))
+    for _ in range(letters):
+        last = F.array_distinct(F.flatten(F.transform(last, without_one)))
+        found = F.concat(found, last)
+    return found
+
+
+def store_label_suggestion(roster: DataFrame, budget: DataFrame, most: int = 2) -> DataFrame:
+    """The nearest budgeted store for each roster key that matches none.
+
+    Two keys within ``most`` edits (characters inserted, deleted or replaced)
+    become equal when each loses at most that many characters, so keys meet on
+    what is left of them and only those pairs are compared. Ties go to the
+    alphabetically first store; keys with no store near them aren't returned.
+    """
+    stores = budget.select(F.col("store_key").alias("suggested_key")).distinct()
+    labels = roster.where("store_key != ''").groupBy("store_key").agg(F.count("*").alias("roster_rows"))
+    labels = labels.join(stores, F.col("store_key") == F.col("suggested_key"), "left_anti")
+    meeting = lambda df, key: df.select("*", F.explode(shortened(key, most)).alias("rest")).withColumn("rest", F.xxhash64("rest"))
+    distance = F.levenshtein("store_key", "suggested_key", most)
+    near = meeting(labels, "store_key").join(meeting(stores, "suggested_key"), "rest").withColumn("distance", distance).where("distance >= 0")
+    best = near.groupBy("store_key", "roster_rows").agg(F.min(F.struct("distance", "suggested_key")).alias("best"))
+    return best.select("store_key", "best.suggested_key", "best.distance", "roster_rows")
+
+
 def roster_people_multiple_stores(roster: DataFrame) -> DataFrame:
     """People listed under two or more distinct store keys."""
     per_key = (

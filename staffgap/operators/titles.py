@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
-from staffgap.functions import normalize_id, normalize_text, part_time_fte, part_time_hours, to_number_comma
-from staffgap.functions.numbers import FTE_TYPE
-from staffgap.operators.relational import filter_range
+from staffgap.functions import normalize_id, normalize_text, part_time_fte, part_time_hours, to_number, to_number_comma
+from staffgap.operators.relational import filter_range, keep_last
 
 DEFAULT_RULES = StaffingRules()
 
@@ -25,13 +24,12 @@ def title_nominal_fte(
     """Nominal FTE per current title (and the blank title)."""
     universe = current_titles(titles).unionByName(titles.sparkSession.range(1).select(F.lit("").alias("title")))
     df = universe.distinct().join(title_map, "title", "left").join(composition, "title_group", "left")
-    default = F.lit(rules.default_nominal_fte).cast(FTE_TYPE)
     return df.select(
         "title",
         "title_group",
         "title_fte",
         "group_fte",
-        F.coalesce("group_fte", "title_fte", default).cast(FTE_TYPE).alias("nominal_fte"),
+        F.coalesce("group_fte", "title_fte", F.lit(rules.default_nominal_fte)).alias("nominal_fte"),
     )
 
 
@@ -46,6 +44,24 @@ def part_time_titles(raw_hr_master: DataFrame, rules: StaffingRules = DEFAULT_RU
     )
 
 
+def nominal_fte_vs_hours(
+    raw_hr_master: DataFrame, title_map: DataFrame, composition: DataFrame, rules: StaffingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Nominal FTE of each title next to the mean FTE that its holders' weekly hours imply.
+
+    Hours outside 1 to a full week count as full time, missing ones don't count.
+    """
+    rows = raw_hr_master.select(
+        "source_row", normalize_id("rut").alias("person_id"), normalize_text("cargo").alias("title"), to_number("jornada").alias("hours")
+    ).where("person_id != ''")
+    current = keep_last(rows, "person_id").where("hours is not null")
+    implied = F.when(F.col("hours").between(1, rules.week_hours), F.col("hours") / rules.week_hours).otherwise(1.0)
+    held = current.groupBy("title").agg(F.count("*").alias("people"), F.avg(implied).alias("hours_fte"))
+    known = held.join(title_map, "title", "left").join(composition, "title_group", "left")
+    nominal = F.coalesce("group_fte", "title_fte", F.lit(rules.default_nominal_fte))
+    return known.select("title", nominal.alias("nominal_fte"), "people", "hours_fte")
+
+
 def map_titles(raw_title_map: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Titles of every title-map row with a factor in range."""
     lo, hi = rules.title_fte_range

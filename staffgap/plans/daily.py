@@ -43,7 +43,7 @@ class CleanFeeds:
 def clean_feeds(raw: RawFeeds, rules: StaffingRules = DEFAULT_RULES) -> CleanFeeds:
     """Clean the eight raw exports; the HR master yields titles and overrides."""
     return CleanFeeds(
-        roster=clean.clean_roster(raw.roster, rules),
+        roster=clean.clean_roster(raw.roster, rules, taken=(*BASE_COLUMNS, *DETAIL_COLUMNS)),
         budget=clean.clean_budget(raw.budget, rules),
         hires=clean.clean_hires(raw.hires),
         terminations=clean.clean_terminations(raw.terminations),

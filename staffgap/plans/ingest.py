@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
 from staffgap.operators.relational import decimals_to_double
+from staffgap.plans import daily
 from staffgap.sources import cells as ops
 from staffgap.sources import tables as t
+from staffgap.sources.exports import workbook_feeds
 from staffgap.sources.tables import read_table
+from staffgap.sources.workspace import run_folder
 
 DEFAULT_RULES = StaffingRules()
 
@@ -61,6 +65,24 @@ def feed_schema_violations(spark: SparkSession, root: str) -> DataFrame:
     return ops.feed_schema_violations(_cells(spark, root))
 
 
+def load_workbook_feeds(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Clean tables of all feeds from the newest workbooks, written to a new run folder.
+
+    Returns for each feed the workbook it comes from, whether it was ``loaded``
+    or is ``empty`` because its export lacks a column, and its clean rows.
+    """
+    found = workbook_feeds(_cells(spark, root), rules)
+    tables = vars(daily.stage_feeds(daily.clean_feeds(found.raw, rules), run_folder(spark, "workbook-feeds")))
+    loaded = None
+    for feed, table in tables.items():
+        status = "empty" if feed in found.empty else "loaded"
+        one = table.agg(F.count("*").alias("rows")).select(
+            F.lit(feed).alias("feed"), F.lit(found.paths[feed]).alias("path"), F.lit(status).alias("status"), "rows"
+        )
+        loaded = one if loaded is None else loaded.unionByName(one)
+    return loaded
+
+
 def composition_from_cells(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """FTE factor per title group from each budget workbook."""
     return decimals_to_double(ops.composition_from_cells(_cells(spark, root), rules))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffgap.config import StaffingRules
 from staffgap.operators import feeds as clean
 from staffgap.operators import leaves as ops
+from staffgap.operators.stores import roster_keys
 from staffgap.sources import tables as t
 from staffgap.sources.tables import read_table
 from staffgap.sources.workspace import run_folder
@@ -76,3 +77,9 @@ def leave_quarantine(spark: SparkSession, root: str, output: str | None = None)
     output = output or run_folder(spark, "leave_quarantine")
     ops.leave_quarantine(read_table(spark, root, t.LEAVES, spread=True)).write.mode("error").parquet(output)
     return spark.read.parquet(output)
+
+
+def upcoming_absence_peaks(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Per store, the day of the coming month with most people on leave."""
+    roster = roster_keys(read_table(spark, root, t.ROSTER), rules)
+    return ops.upcoming_absence_peaks(roster, _leaves(spark, root), rules.as_of)

@@ -16,6 +16,7 @@ from staffgap.operators import staffing
 from staffgap.operators.leaves import is_medical
 from staffgap.operators.relational import decimals_to_double, keep_first_ranked
 from staffgap.plans import daily
+from staffgap.sources.exports import chosen_cells, workbook_feeds
 from staffgap.sources.tables import read_feeds
 from staffgap.sources.workspace import new_write_id, run_folder
 
@@ -158,10 +159,8 @@ def run_daily_report_from_workbooks(
 ) -> DataFrame:
     """The daily entry job over a folder of HR workbook exports: the newest
     workbook of each feed is decoded on executors and read by its layout."""
-    from staffgap.sources.exports import chosen_cells, raw_feeds_from_cells
-
-    cells = chosen_cells(spark, export_folder)
-    feeds = daily.clean_feeds(raw_feeds_from_cells(cells, rules), rules)
+    raw = workbook_feeds(chosen_cells(spark, export_folder), rules).raw
+    feeds = daily.clean_feeds(raw, rules)
     return run_report(spark, feeds, output, rules, show_diagnostics)
 
 

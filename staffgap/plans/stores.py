@@ -46,6 +46,11 @@ def unmatched_store_labels(spark: SparkSession, root: str, rules: StaffingRules
     return ops.unmatched_store_labels(*_roster_and_budget(spark, root, rules))
 
 
+def store_label_suggestion(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """The budgeted store that each misspelt roster label most likely means."""
+    return ops.store_label_suggestion(*_roster_and_budget(spark, root, rules))
+
+
 def roster_people_multiple_stores(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Roster people listed under more than one store."""
     return ops.roster_people_multiple_stores(ops.roster_keys(read_table(spark, root, t.ROSTER), rules))

@@ -32,6 +32,16 @@ def title_nominal_fte(spark: SparkSession, root: str, rules: StaffingRules = DEF
     )
 
 
+def nominal_fte_vs_hours(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Nominal FTE per title against the hours that its holders are contracted for."""
+    return ops.nominal_fte_vs_hours(
+        read_table(spark, root, t.HR_MASTER),
+        clean.clean_title_map(read_table(spark, root, t.TITLE_MAP), rules),
+        clean.clean_composition(read_table(spark, root, t.COMPOSITION), rules),
+        rules,
+    )
+
+
 def part_time_title_fte(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Part-time FTE read from the weekly hours in each HR title."""
     return ops.part_time_titles(read_table(spark, root, t.HR_MASTER), rules)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Export tables the daily report reads, by the name they are stored under.
 ROSTER = "staff_roster"
+SNAPSHOTS = "roster_snapshots"
 HR_MASTER = "hr_master"
 HIRES = "hire_records"
 TERMINATIONS = "termination_records"

@@ -113,18 +113,19 @@ def workbook_cells(path: str, data: bytes) -> Iterator[tuple]:
         target = rels[sheet.get(f"{_REL}id")]
         member = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
         emitted = False
-        row_number = -1
-        for _, node in ET.iterparse(z.open(member)):
+        row_number = col = -1
+        # Rows and cells may leave out where they stand; they then follow the one before.
+        for event, node in ET.iterparse(z.open(member), ("start", "end")):
             if node.tag == f"{_MAIN}row":
-                node.clear()
+                if event == "start":
+                    row_number, col = int(node.get("r", row_number + 2)) - 1, -1
+                else:
+                    node.clear()
                 continue
-            if node.tag != f"{_MAIN}c":
+            if node.tag != f"{_MAIN}c" or event == "start":
                 continue
             ref = _REF.match(node.get("r", ""))
-            if ref:
-                col, row_number = _column_index(ref.group(1)), int(ref.group(2)) - 1
-            else:
-                col = 0
+            col = _column_index(ref.group(1)) if ref else col + 1
             kind, value = _cell_value(node, shared, dated, date1904)
             if value is not None:
                 emitted = True

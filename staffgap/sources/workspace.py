@@ -12,7 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +38,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/staffgap/{name}/{uuid.uuid4().hex}"
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for tables that several steps read."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_write_id() -> str:
     """A sortable id for one write: UTC time to the microsecond plus a random
     suffix. Later writes sort after earlier ones."""

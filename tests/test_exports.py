@@ -8,7 +8,10 @@ import time
 import pytest
 
 from staffgap.plans import report
+from staffgap.plans.daily import clean_feeds
 from staffgap.sources.cells import LayoutError, SchemaError
+from staffgap.sources.exports import workbook_feeds
+from staffgap.sources.workbook import decode_workbooks
 from tests.fixtures import GOLDEN
 from tests.test_report import summary_rows
 from tests.workbook_files import write_workbook
@@ -88,6 +91,74 @@ def test_golden_report_from_workbooks(spark, tmp_path):
     assert detail.count() == 10
 
 
+def feeds_of(spark, folder):
+    """Clean feeds of the workbooks in ``folder``, and those that are empty for want of a column."""
+    found = workbook_feeds(decode_workbooks(spark, folder))
+    return clean_feeds(found.raw), found.empty
+
+
+def changed_workbook(name, sheet, row, headers, values):
+    """The made-up workbooks, with a newer one of that name."""
+    folder = tempfile.mkdtemp(prefix="staffgap-exports-")
+    golden_workbooks(folder)
+    write_workbook(os.path.join(folder, name), [(sheet, _text_rows(row, headers, values))])
+    return folder
+
+
+HIRE_ID = "Chile RUN - Rol Único Nacional National ID Information"
+
+
+# Exports that lack a column, and the feeds that are then empty.
+@pytest.mark.parametrize("name, headers, values, empty", [
+    ("Activos_inactivos_9.xlsx", [HIRE_ID, "Hire date"], ("1-1", "2025-01-01"), {"hires"}),
+    ("Copia_de_bajas_9.xlsx", ["RUN", "Employment Details Termination Date"], ("1-1", "2025-01-01"), {"terminations"}),
+    ("PermisosAsignados_9.xlsx", ["RUT", "Motivo", "Desde"], ("1-1", "Licencia", "01/01/2026"), {"leaves"}),
+    ("Lista_de_Empleados_Talana_9.xlsx", ["RUT", "Cargo"], ("1-1", "Full"), {"overrides"}),
+    ("Lista_de_Empleados_Talana_9.xlsx", ["Identificador", "Cargo", "FTE inclusion"], ("1-1", "Full", 1), {"overrides"}),
+])
+def test_feeds_that_may_lack_a_column_are_empty(spark, name, headers, values, empty):
+    feeds, found = feeds_of(spark, changed_workbook(name, "Hoja1", 0, headers, [values]))
+    assert found == empty
+    counts = {feed: table.count() for feed, table in vars(feeds).items()}
+    assert {feed for feed, rows in counts.items() if not rows} == empty
+
+
+@pytest.mark.parametrize("name, sheet, row, headers", [
+    ("GestionAsistencia_9.xlsx", "Sheet1", 1, ["Identificador", "Tienda"]),
+    ("GestionAsistencia_9.xlsx", "Hoja1", 1, ["Identificador", "Grupo"]),
+    ("Agrupador 5_9.xlsx", "AGRUPADOR", 4, ["Cargo", "Agrupa Cargo_2"]),
+    ("Lista_de_Empleados_Talana_9.xlsx", "Hoja1", 0, ["RUT", "FTE inclusion"]),
+])
+def test_feeds_that_need_a_column_fail_without_it(spark, name, sheet, row, headers):
+    with pytest.raises(SchemaError):
+        feeds_of(spark, changed_workbook(name, sheet, row, headers, [("1-1", "x")]))
+
+
+def test_budget_without_composition_sheet_fails(spark):
+    folder = changed_workbook("00 - FTE AUTORIZADO_9.xlsx", "MARZO_26", 2, ["CECO", "Nombre Maestra", "FTE AUT"], [("50A01", "Sur", 1)])
+    with pytest.raises(LayoutError, match="COMPOSICION"):
+        feeds_of(spark, folder)
+
+
+def test_missing_workbook_fails(spark):
+    folder = tempfile.mkdtemp(prefix="staffgap-exports-")
+    write_workbook(os.path.join(folder, "GestionAsistencia_1.xlsx"), [("Sheet1", _text_rows(1, ["Identificador", "Grupo"], []))])
+    with pytest.raises(FileNotFoundError, match="budget"):
+        feeds_of(spark, folder)
+
+
+def test_roster_keeps_its_columns_and_reads_missing_values(spark):
+    headers = ["Identificador", "Grupo", "Puesto", "Title", "Fecha de Ingreso", "Ñ", "ñ", "weight", None]
+    rows = [("1-1", "Sur", "Cajero", "N/A", "2025", "a", "b", "c", "d"), ("2-2", "NULL", "#N/A", "x", "nan", None, None, None, None), ("N/A", None)]
+    feeds, _ = feeds_of(spark, changed_workbook("GestionAsistencia_9.xlsx", "Sheet1", 1, headers, rows))
+    found = {r["person_id"]: r.asDict() for r in feeds.roster.drop("source_row", "store_label").collect()}
+    names = ("person_id", "store_key", "roster_title", "roster_roster_title", "fecha_de_ingreso", "n", "n_2", "roster_weight", "column_8")
+    assert set(found) == {"11", "22", ""}
+    assert tuple(found["11"]) == names
+    assert tuple(found["11"].values()) == ("11", "SUR", "CAJERO", None, "2025", "a", "b", "c", "d")
+    assert tuple(found["22"].values()) == ("22", "", "", "x", None, None, None, None, None)
+
+
 def test_budget_sheet_without_header_fails(spark, tmp_path):
     folder = tempfile.mkdtemp(prefix="staffgap-exports-")
     golden_workbooks(folder)

@@ -72,7 +72,7 @@ def test_to_date_dayfirst(spark):
         None, "2/13/2026", "sin fecha", "02-13-2026", "02.13.2026"])
     assert got == [
         dt.date(2026, 2, 3), None, dt.date(2026, 2, 5), dt.date(2026, 2, 5), dt.date(2026, 2, 5), None, None,
-        None, dt.date(2026, 2, 13), None, None, None]
+        None, dt.date(2026, 2, 13), None, dt.date(2026, 2, 13), dt.date(2026, 2, 13)]
 
 
 def test_inclusive_days(spark):
@@ -97,9 +97,9 @@ def test_part_time_fte(spark, title, expected):
     assert evaluate(spark, sf.part_time_fte, [title]) == [expected]
 
 
-def test_store_key_exact_accents(spark):
-    got = evaluate(spark, lambda c: sf.store_key(c, exact_accents=True), ["Ĳssel ½ Ñuñoa", "OXXO Maipú", None])
-    assert got == ["IJSSEL 1 2 NUNOA", "MAIPU", ""]
+def test_strip_accents_of_characters_that_give_several(spark):
+    texts = ["Ĳssel ½ Ñuñoa", "ⅡⅢ", "ｎ\u0303", "", None, "ﬁn"]
+    assert evaluate(spark, sf.strip_accents, texts) == ["IJssel 1⁄2 Nunoa", "IIIII", "n", "", None, "fin"]
 
 
 def test_report_stamp_format(spark):

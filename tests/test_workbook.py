@@ -41,6 +41,16 @@ def test_round_trip_single_workbook():
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_cells_without_references_follow_each_other():
+    folder = tempfile.mkdtemp(prefix="staffgap-wb-")
+    path = os.path.join(folder, "x.xlsx")
+    table = [(row, col, "text", f"{row}/{col}") for row in range(3) for col in range(4)]
+    write_workbook(path, [("Hoja1", table), ("Hoja2", table[:4])], places=False)
+    with open(path, "rb") as f:
+        got = [cell[3:] for cell in workbook_cells("p", f.read())]
+    assert got == table + table[:4]
+
+
 def test_not_a_workbook():
     with pytest.raises(WorkbookError):
         list(workbook_cells("bad.xlsx", b"not a zip"))

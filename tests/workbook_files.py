@@ -8,6 +8,7 @@ that decoding returns exactly the cells that were written.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -52,8 +53,11 @@ def _cell(row: int, col: int, kind: str, value: str) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def write_workbook(path: str, sheets: list[tuple[str, list[tuple[int, int, str, str]]]]) -> None:
-    """Write ``[(sheet name, [(row, col, kind, value), ...]), ...]`` to ``path``."""
+def write_workbook(path: str, sheets: list[tuple[str, list[tuple[int, int, str, str]]]], places: bool = True) -> None:
+    """Write ``[(sheet name, [(row, col, kind, value), ...]), ...]`` to ``path``.
+
+    Without ``places``, rows and cells don't say where they stand, as some programs write them.
+    """
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" '
@@ -89,6 +93,8 @@ def write_workbook(path: str, sheets: list[tuple[str, list[tuple[int, int, str,
                 if value is not None:
                     rows.setdefault(row, []).append(_cell(row, col, kind, value))
             body = "".join(f'<row r="{r + 1}">{"".join(cs)}</row>' for r, cs in sorted(rows.items()))
+            if not places:
+                body = re.sub(r' r="[A-Z]*[0-9]+"', "", body)
             z.writestr(
                 f"xl/worksheets/sheet{i + 1}.xml",
                 f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
