@@ -56,12 +56,12 @@ def fold_accents(text: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def _accent_tables() -> tuple[str, str, str, str]:
+def _accent_tables() -> tuple[str, str, str]:
     """How characters fold, as literals for :func:`strip_accents`.
 
     The first two are arguments of ``translate``: characters that fold to one
-    other character, and then those that vanish. The others are a character
-    class and a map (``str_to_map``) of characters that fold to several.
+    other character, and then those that vanish. The last is a map
+    (``str_to_map``) of characters that fold to several.
     """
     single, several, deleted = {}, {}, []
     for cp in (*range(0x80, 0xD800), *range(0xE000, sys.maxunicode + 1)):
@@ -74,7 +74,7 @@ def _accent_tables() -> tuple[str, str, str, str]:
             (single if len(folded) == 1 else several)[ch] = folded
     return (
         "".join((*single, *deleted)), "".join(single.values()),
-        "[" + "".join(several) + "]", "\n".join(f"{ch}\t{folded}" for ch, folded in several.items()),
+        "\n".join(f"{ch}\t{folded}" for ch, folded in several.items()),
     )
 
 
@@ -85,11 +85,12 @@ def strip_accents(c) -> Column:
     ones. Characters above U+3000 whose form holds no Latin letter or
     digit stay as they are.
     """
-    matching, replace, several, forms = _accent_tables()
-    # Cut around characters that give several; most texts are one piece, which the map doesn't know.
-    pieces = F.split(F.translate(_col(c), matching, replace), f"(?<={several})|(?={several})")
+    matching, replace, forms = _accent_tables()
+    # Cut around characters that are still not ASCII; most texts are one piece, which the map doesn't know.
+    pieces = F.split(F.translate(_col(c), matching, replace), r"(?<=[^\x00-\x7F])|(?=[^\x00-\x7F])")
     known = F.str_to_map(F.lit(forms), F.lit("\n"), F.lit("\t"))
-    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(known, piece), piece)), "")
+    form = lambda piece: F.when(piece > "\x7f", F.try_element_at(known, piece))
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(form(piece), piece)), "")
 
 
 def _prefix_regex(prefixes) -> str:
