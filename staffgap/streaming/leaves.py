@@ -10,6 +10,7 @@ after every micro-batch.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from staffgap.streaming.snapshots import (
     latest_snapshot,
     latest_version,
     publish,
+    publish_changes,
     run_available,
 )
 
@@ -78,17 +80,16 @@ def stream_chosen_leave(
     """Keep each person's chosen leave current as leave files arrive.
 
     Reads leave files from ``source`` (default: the leave table under
-    ``root``), keeps per-person state across micro-batches, publishes the
-    people whose chosen leave changed after each batch under ``output`` and
-    returns the current table (each person's latest published row). Running again with the same ``output`` resumes from the
-    saved progress.
+    ``root``), keeps per-person state across micro-batches and publishes the
+    current table under ``output`` after each batch, of which only the people
+    whose chosen leave changed are written. Returns the current table. Running
+    again with the same ``output`` resumes from the saved progress.
     """
     output = output or run_folder(spark, "stream_chosen_leave")
     leaves = clean.clean_leaves(_stream(spark, root, t.LEAVES, files_per_batch, source))
     state = chosen_leave_state(leaves, rules.as_of)
-    run_available(
-        state, f"{output}/_checkpoint", lambda df, batch: publish(df, f"{output}/chosen", batch), output_mode="update"
-    )
+    on_batch = lambda df, batch: publish_changes(df, f"{output}/chosen", batch, "person_id")
+    run_available(state, f"{output}/_checkpoint", on_batch, output_mode="update")
     return current_by_key(spark, f"{output}/chosen", "person_id")
 
 
@@ -123,9 +124,9 @@ def stream_store_fte_gap(
 ) -> DataFrame:
     """Keep the per-store FTE gap current as leave and override records stream in.
 
-    Two streams maintain chosen leaves and overrides; after every micro-batch
-    of either, the store summary is recomputed from the static exports and
-    the latest published state, and published in turn.
+    Two streams maintain overrides and chosen leaves, in that order, so that the
+    first summary knows both. After every micro-batch of either, the store summary is
+    recomputed from them and the static exports, which are cleaned once a run, and published.
     """
     output = output or run_folder(spark, "stream_store_fte_gap")
     feeds = daily.clean_feeds(read_feeds(spark, root), rules)
@@ -134,25 +135,32 @@ def stream_store_fte_gap(
     )
     chosen_schema = daily.choose_leave(feeds.leaves, rules.as_of).schema
     override_schema = feeds.overrides.schema
+    # Leaves and overrides come from the streams.
+    static = replace(feeds, leaves=feeds.leaves.limit(0), overrides=feeds.overrides.limit(0))
+    static = daily.stage_feeds(static, run_folder(spark, "stream_store_fte_gap_feeds"))
+
     def refresh() -> None:
         chosen = current_by_key(spark, chosen_folder, "person_id", chosen_schema)
         overrides = current_by_key(spark, override_folder, "person_id", override_schema)
-        people = daily.person_fte(feeds, rules, chosen=chosen, overrides=overrides)
+        people = daily.person_fte(static, rules, chosen=chosen, overrides=overrides)
         totals = staffing.store_totals(people, weight="weight", blank_heads=rules.drop_blank_ids)
-        summary = staffing.store_summary(totals, feeds.budget)
+        summary = staffing.store_summary(totals, static.budget)
         previous = latest_version(spark, summary_folder)
         publish(decimals_to_double(summary), summary_folder, 0 if previous is None else previous + 1)
 
-    def on_leaves(df: DataFrame, batch: int) -> None:
-        publish(df, chosen_folder, batch)
-        refresh()
-
     def on_overrides(df: DataFrame, batch: int) -> None:
-        publish(df, override_folder, batch)
+        publish_changes(df, override_folder, batch, "person_id")
+        if latest_version(spark, chosen_folder) is not None:
+            refresh()
+
+    def on_leaves(df: DataFrame, batch: int) -> None:
+        publish_changes(df, chosen_folder, batch, "person_id")
         refresh()
 
-    leaves = clean.clean_leaves(_stream(spark, root, t.LEAVES, files_per_batch, None))
-    run_available(chosen_leave_state(leaves, rules.as_of), f"{output}/_checkpoint_leaves", on_leaves, "update")
     hr = _stream(spark, root, t.HR_MASTER, files_per_batch, None)
     run_available(override_state(hr), f"{output}/_checkpoint_overrides", on_overrides, "update")
+    leaves = clean.clean_leaves(_stream(spark, root, t.LEAVES, files_per_batch, None))
+    run_available(chosen_leave_state(leaves, rules.as_of), f"{output}/_checkpoint_leaves", on_leaves, "update")
+    if latest_version(spark, summary_folder) is None:
+        refresh()
     return latest_snapshot(spark, summary_folder).orderBy("cost_center")

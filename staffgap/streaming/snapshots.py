@@ -1,16 +1,16 @@
 """Publishing a streaming result as versioned tables.
 
-Each micro-batch appends its output under ``version=<batch id>/write=<id>``
-of a Parquet table and then records ``(version, write)`` in a small
-manifest. A batch replayed after a failure writes the same version again
-under a new write id; readers use only the latest recorded write of each
-version, so publishing is idempotent, a restart from the checkpoint never
-double-counts, and nothing is deleted.
-
-Two ways to read: a *snapshot* table (complete output, small state) is the
-greatest published version; a *keyed* table (update output, one row per key
-that changed) is, per key, the row of the greatest published version. Keyed
-publication writes only what changed in a batch, however large the state.
+Each micro-batch writes its output to a folder of its own and then records it
+in a small manifest, which so says after every batch which files make up the
+current table. A batch replayed after a failure writes its version again, and
+readers use only the latest recorded write of each version: publishing is
+idempotent, a restart from the checkpoint never double-counts, and nothing is
+deleted.
+
+A version is either *complete* (the whole table) or holds *changes* (one row
+for each key that changed in the batch). Changes are merged into a complete
+version every few batches, so a reader opens that one and the few after it,
+however long the stream has run.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 from staffgap.operators.relational import keep_last
 from staffgap.sources.workspace import new_write_id
 
+# Versions with changes that a reader may have to open besides a complete one.
+MERGE_EVERY = 8
+
 
 def file_stream(
     spark: SparkSession,
@@ -42,19 +45,32 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def publish(df: DataFrame, folder: str, version: int) -> None:
-    """Append ``df`` as a write of ``version`` of the table at ``folder``."""
+def _folder(folder: str, version: int, write: str) -> str:
+    return f"{folder}/snapshots/version={version}/write={write}"
+
+
+def _publish(df: DataFrame, folder: str, version: int, complete: bool) -> None:
     write = new_write_id()
-    (
-        df.withColumn("version", F.lit(version).cast("long"))
-        .withColumn("write", F.lit(write))
-        .write.mode("append")
-        .partitionBy("version", "write")
-        .parquet(f"{folder}/snapshots")
-    )
-    df.sparkSession.createDataFrame([(version, write)], "version long, write string").write.mode("append").parquet(
-        f"{folder}/manifest"
-    )
+    df.write.parquet(_folder(folder, version, write))
+    record = df.sparkSession.createDataFrame([(version, write, complete)], "version long, write string, complete boolean")
+    record.write.mode("append").parquet(f"{folder}/manifest")
+
+
+def publish(df: DataFrame, folder: str, version: int) -> None:
+    """Publish ``df`` as the whole table at ``folder``."""
+    _publish(df, folder, version, complete=True)
+
+
+def publish_changes(df: DataFrame, folder: str, version: int, key: str, merge_every: int = MERGE_EVERY) -> None:
+    """Publish the rows of the keys that changed.
+
+    Once ``merge_every`` versions have come since the last complete one, the
+    current table is written as a whole too.
+    """
+    _publish(df, folder, version, complete=False)
+    complete = _last_complete(df.sparkSession, folder)
+    if version - (-1 if complete is None else complete) >= merge_every:
+        _publish(current_by_key(df.sparkSession, folder, key), folder, version, complete=True)
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -76,32 +92,34 @@ def latest_version(spark: SparkSession, folder: str) -> int | None:
     return manifest.agg(F.max("version")).first()[0]
 
 
-def _latest_writes(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest recorded write of every version (one row per micro-batch)."""
-    return _manifest(spark, folder).groupBy("version").agg(F.max("write").alias("write"))
+def _last_complete(spark: SparkSession, folder: str) -> int | None:
+    return _manifest(spark, folder).where("complete").agg(F.max("version")).first()[0]
 
 
-def latest_snapshot(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The most recently published snapshot (empty with ``schema`` if none)."""
-    version = latest_version(spark, folder)
-    if version is None:
-        if schema is None:
-            raise FileNotFoundError(f"nothing published under {folder}")
-        return spark.createDataFrame([], schema)
-    writes = _latest_writes(spark, folder).where(F.col("version") == F.lit(version))
-    table = spark.read.parquet(f"{folder}/snapshots")
-    return table.join(F.broadcast(writes), ["version", "write"]).drop("version", "write")
+def current_files(spark: SparkSession, folder: str) -> list[str]:
+    """Folders that make up the current table: the last complete version, if any, and the changes after it."""
+    complete = _last_complete(spark, folder)
+    first = -1 if complete is None else complete
+    needed = _manifest(spark, folder).where((F.col("version") > first) | F.col("complete") & (F.col("version") == first))
+    writes = needed.groupBy("version").agg(F.max("write").alias("write")).orderBy("version").collect()
+    return [_folder(folder, x["version"], x["write"]) for x in writes]
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently published complete version."""
+    if latest_version(spark, folder) is None:
+        raise FileNotFoundError(f"nothing published under {folder}")
+    return spark.read.parquet(current_files(spark, folder)[0])
 
 
 def current_by_key(spark: SparkSession, folder: str, key: str, schema: StructType | None = None) -> DataFrame:
-    """The current row of every key of a keyed table (empty with ``schema``
-    before the first publication)."""
-    version = latest_version(spark, folder)
-    if version is None:
+    """The current row of every key of a table published by its changes
+    (empty with ``schema`` before the first publication)."""
+    if latest_version(spark, folder) is None:
         if schema is None:
             raise FileNotFoundError(f"nothing published under {folder}")
         return spark.createDataFrame([], schema)
-    table = spark.read.parquet(f"{folder}/snapshots").join(F.broadcast(_latest_writes(spark, folder)), ["version", "write"])
+    table = spark.read.option("basePath", f"{folder}/snapshots").parquet(*current_files(spark, folder))
     return keep_last(table.drop("write"), key, order="version").drop("version")
 
 

@@ -68,17 +68,39 @@ def test_store_gap_stream_matches_batch_summary(spark, small_root):
     assert as_bag(streamed.collect()) == as_bag(report.store_fte_summary(spark, small_root).collect())
 
 
+def test_first_store_gap_knows_overrides(spark, small_root):
+    output = tempfile.mkdtemp(prefix="staffgap-gap-")
+    last = streams.stream_store_fte_gap(spark, small_root, output=output)
+    summaries = os.listdir(os.path.join(output, "summary", "snapshots"))
+    assert [x for x in summaries if x.startswith("version=")] == ["version=0"]
+    assert last.count() > 0
+
+
 def test_replayed_version_supersedes_without_duplicates(spark):
-    from staffgap.streaming.snapshots import current_by_key, latest_snapshot, publish
+    from staffgap.streaming.snapshots import current_by_key, latest_snapshot, publish, publish_changes
 
     folder = tempfile.mkdtemp(prefix="staffgap-publish-")
     schema = "person_id string, value int"
-    publish(spark.createDataFrame([("a", 1), ("b", 1)], schema), folder, 0)
-    publish(spark.createDataFrame([("a", 2)], schema), folder, 1)
+    publish_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), folder, 0, "person_id")
+    publish_changes(spark.createDataFrame([("a", 2)], schema), folder, 1, "person_id")
     # Batch 1 replayed after a failure, with the same content.
-    publish(spark.createDataFrame([("a", 2)], schema), folder, 1)
-    assert sorted(map(tuple, latest_snapshot(spark, folder).collect())) == [("a", 2)]
+    publish_changes(spark.createDataFrame([("a", 2)], schema), folder, 1, "person_id")
     assert sorted(map(tuple, current_by_key(spark, folder, "person_id").collect())) == [("a", 2), ("b", 1)]
+    publish(spark.createDataFrame([("c", 3)], schema), folder, 2)
+    assert sorted(map(tuple, latest_snapshot(spark, folder).collect())) == [("c", 3)]
+
+
+def test_changes_are_merged_so_that_readers_open_few_versions(spark):
+    from staffgap.streaming.snapshots import current_by_key, current_files, publish_changes
+
+    folder, most = tempfile.mkdtemp(prefix="staffgap-merge-"), 0
+    for batch in range(8):
+        changed = spark.createDataFrame([("a", batch), (f"p{batch}", batch)], "person_id string, value int")
+        publish_changes(changed.where(F.lit(batch != 4)), folder, batch, "person_id", merge_every=3)
+        most = max(most, len(current_files(spark, folder)))
+    assert most == 3
+    found = dict(map(tuple, current_by_key(spark, folder, "person_id").collect()))
+    assert found == {"a": 7, **{f"p{batch}": batch for batch in range(8) if batch != 4}}
 
 
 def test_report_rerun_supersedes_its_date_only(spark, tmp_path):
