@@ -22,8 +22,10 @@ from collections.abc import Sequence
 import numpy as np
 
 # Spaces and line feeds start a piece, and so does an ASCII sign after a word of Latin
-# letters. Any other white space sends a text to the whole-text path.
-LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+# letters. Any other white space sends a text to the whole-text path. The dotted
+# capital I isn't among the letters: in lower case it ends in a combining dot, which
+# tokenizers join with a sign after it.
+LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F"
 PIECE = re.compile(rf"[ \n]*[{LETTERS}]+(?=[\x00-\x40\x5B-\x60\x7B-\x7F]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
