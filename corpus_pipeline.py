@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgap.llm.decontamination import benchmark_matches
+from staffgap.llm.decontamination import SHINGLE, benchmark_matches
 from staffgap.llm.jobs import trusted_documents
 from staffgap.llm.packing import pack_documents
 from staffgap.llm.quality import classify_quality
@@ -44,8 +44,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def documents_without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, root, "benchmark")))
+    """Drop documents that hold a passage of the benchmark.
+
+    Items of fewer words than a shingle stand in many documents by chance and drop none.
+    """
+    found = benchmark_matches(docs, read_table(spark, root, "benchmark"))
+    return _without(docs, found.where(F.col("n_words") >= SHINGLE))
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
