@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
@@ -172,8 +172,8 @@ def clean_titles(raw: DataFrame) -> DataFrame:
     return keep_last(rows, "person_id").select("person_id", "title")
 
 
-def typed_leaves(raw: DataFrame) -> DataFrame:
-    """Every leave row typed, including those without a usable start.
+def typed_leaves(raw: DataFrame, *more: Column) -> DataFrame:
+    """Every leave row typed, including those without a usable start, with ``more`` columns.
 
     Dates are parsed in one projection and the duration computed from the
     parsed columns in the next, so each text is parsed once.
@@ -184,6 +184,7 @@ def typed_leaves(raw: DataFrame) -> DataFrame:
         normalize_text(F.col("tipo_permiso")).alias("leave_type"),
         to_date_dayfirst(F.col("fecha_inicio")).alias("start_date"),
         to_date_dayfirst(F.col("fecha_fin")).alias("end_date"),
+        *more,
     )
     return parsed.withColumn("duration_days", inclusive_days("start_date", "end_date"))
 

@@ -328,3 +328,32 @@ def upcoming_absence_peaks(roster: DataFrame, leaves: DataFrame, as_of: dt.date,
     return peaks.join(sizes, "store_key").select(
         "store_key", F.col("peak.day").alias("peak_day"), (-F.col("peak.fewest")).alias("people_absent"), "people"
     )
+
+
+def late_leave_restatement(
+    people: DataFrame, leaves: DataFrame, as_of: dt.date, days: int = 365, rules: StaffingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day, people whom a long medical leave keeps away, and how many of them
+    that day's report missed because the leave was entered later.
+
+    ``people`` lists ``person_id``; ``leaves`` are typed leaves with ``registered``,
+    the day of entry (NULL: known from the start). Only people with a long
+    medical leave in the range can be away, so only their leaves are spread over its days.
+    """
+    first, last = F.lit(as_of - dt.timedelta(days=days - 1)), F.lit(as_of)
+    is_long = is_medical("leave_type", rules) & F.coalesce(F.col("duration_days") > rules.max_leave_days, F.lit(False))
+    ends = F.coalesce("end_date", last)
+    inside = leaves.where((F.col("start_date") <= last) & (ends >= first) & (ends >= F.col("start_date"))).withColumn("is_long", is_long)
+    concerned = inside.where("is_long and person_id != ''").select("person_id").distinct().join(people, "person_id", "left_semi")
+    spread = inside.join(concerned, "person_id", "left_semi").withColumn("day", F.explode(F.sequence(F.greatest("start_date", first), F.least(ends, last))))
+    # The greatest is the leave that counts: the longest (open ones last), then the latest start, then the first row.
+    choice = F.struct("duration_days", "start_date", (-F.col("source_row")).alias("from_end"), "is_long")
+    known = F.col("registered").isNull() | (F.col("registered") <= F.col("day"))
+    chosen = spread.groupBy("person_id", "day").agg(F.max(choice).alias("actual"), F.max(F.when(known, choice)).alias("reported"))
+    away = chosen.select("day", F.col("actual.is_long").alias("actual"), F.coalesce("reported.is_long", F.lit(False)).alias("reported"))
+    counts = away.groupBy("day").agg(
+        F.count_if("reported").alias("reported_out"), F.count_if("actual").alias("actual_out"), F.count_if(F.expr("actual and not reported")).alias("missed")
+    )
+    calendar = leaves.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    names = ("reported_out", "actual_out", "missed")
+    return calendar.join(counts, "day", "left").select("day", *(F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in names))

@@ -125,3 +125,25 @@ def leavers_on_roster(roster: DataFrame, hires: DataFrame, terminations: DataFra
 def override_people(roster: DataFrame, overrides: DataFrame) -> DataFrame:
     """Roster people with a fixed inclusion FTE override."""
     return roster_people(roster).join(overrides, "person_id").select("person_id", "override_fte", "roster_rows")
+
+
+def hire_cohort_retention(hires: DataFrame, terminations: DataFrame, as_of: dt.date, step: int = 30, last: int = 360) -> DataFrame:
+    """Per month of hire and number of days, how many of its hires are still employed.
+
+    ``hires`` and ``terminations`` are the clean feeds. A hire is a person and a
+    day, however often it is recorded, and ends on the person's first later
+    termination. Days run from ``step`` to ``last`` as far as the whole month
+    can be judged on ``as_of``.
+    """
+    begun = hires.select("person_id", F.to_date("hired_at").alias("hired")).where((F.col("person_id") != "") & (F.col("hired") <= F.lit(as_of))).distinct()
+    # A person has at most as many terminations here as there are days.
+    ended = terminations.select("person_id", F.to_date("terminated_at").alias("day")).where("person_id != '' and day is not null")
+    ended = ended.groupBy("person_id").agg(F.collect_set("day").alias("ends"))
+    end = F.array_min(F.filter("ends", lambda day: day > F.col("hired")))
+    stays = begun.join(ended, "person_id", "left").select(F.trunc("hired", "month").alias("hire_month"), F.datediff(end, "hired").alias("stayed"))
+    spans = range(step, last + 1, step)
+    still = [F.count_if(F.col("stayed").isNull() | (F.col("stayed") > days)).alias(f"after_{days}") for days in spans]
+    months = stays.groupBy("hire_month").agg(F.count("*").alias("hires"), *still)
+    points = F.array(*(F.struct(F.lit(days).alias("days"), F.col("hires"), F.col(f"after_{days}").alias("remaining")) for days in spans))
+    found = months.select("hire_month", F.inline(points))
+    return found.where(F.date_add(F.last_day("hire_month"), F.col("days")) <= F.lit(as_of))

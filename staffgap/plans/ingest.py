@@ -91,3 +91,8 @@ def composition_from_cells(spark: SparkSession, root: str, rules: StaffingRules
 def override_sheet_from_cells(spark: SparkSession, root: str) -> DataFrame:
     """Inclusion overrides from the INCLS sheet of each title-map workbook."""
     return decimals_to_double(ops.override_sheet_from_cells(_cells(spark, root)))
+
+
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each export workbook since the one before it."""
+    return ops.export_changes(_cells(spark, root))

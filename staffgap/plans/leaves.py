@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
 from staffgap.operators import feeds as clean
@@ -83,3 +84,12 @@ def upcoming_absence_peaks(spark: SparkSession, root: str, rules: StaffingRules
     """Per store, the day of the coming month with most people on leave."""
     roster = roster_keys(read_table(spark, root, t.ROSTER), rules)
     return ops.upcoming_absence_peaks(roster, _leaves(spark, root), rules.as_of)
+
+
+def late_leave_restatement(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Per day of the past year, long medical leaves that its report didn't know yet."""
+    register = read_table(spark, root, t.LEAVES, spread=True)
+    entered = F.to_date("registrado_en").alias("registered")
+    leaves = clean.typed_leaves(register, entered).where("start_date is not null")
+    roster = roster_keys(read_table(spark, root, t.ROSTER), rules)
+    return ops.late_leave_restatement(roster.select("person_id"), leaves, rules.as_of, rules=rules)

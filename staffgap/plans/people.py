@@ -77,3 +77,9 @@ def person_employment_dates(spark: SparkSession, root: str) -> DataFrame:
         clean.clean_hires(read_table(spark, root, t.HIRES)),
         clean.clean_terminations(read_table(spark, root, t.TERMINATIONS)),
     )
+
+
+def hire_cohort_retention(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """How many of each month's new hires are still employed after 30 to 360 days."""
+    hires = clean.clean_hires(read_table(spark, root, t.HIRES))
+    return ops.hire_cohort_retention(hires, clean.clean_terminations(read_table(spark, root, t.TERMINATIONS)), rules.as_of)

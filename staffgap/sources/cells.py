@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgap.config import StaffingRules
@@ -440,3 +440,36 @@ def latest_export_files(listing: DataFrame, folder: str, patterns=EXPORT_PATTERN
         if missing:
             raise FileNotFoundError(f"no export file for feed(s): {', '.join(missing)}")
     return result
+
+
+def export_changes(cells: DataFrame, patterns=WORKBOOK_PATTERNS) -> DataFrame:
+    """Rows kept, added and removed in each sheet since the feed's workbook before it.
+
+    Rows are equal if they hold the same values in the same columns, wherever
+    they stand; a row that repeats is kept as often as both workbooks have it. Every
+    row is counted for its own workbook and for the next one, where the two counts meet.
+    """
+    feed = F.coalesce(*(F.when(name_matches(pattern), F.lit(name)) for name, pattern in patterns.items()))
+    files = cells.select("path").distinct().withColumn("feed", feed).where("feed is not null")
+    by = Window.partitionBy("feed").orderBy("path")
+    files = files.select("path", F.lag("path").over(by).alias("previous_path"), F.lead("path").over(by).alias("next_path"))
+
+    filled = F.when(F.col("value").isNotNull(), F.struct("col", "value"))
+    rows = cells.groupBy("path", "sheet", "row").agg(F.sort_array(F.collect_set(filled)).alias("values"))
+    # Rows without values only say that the sheet is there.
+    rows = rows.select("path", "sheet", F.sha2(F.to_json("values"), 256).alias("content"), (F.size("values") > 0).cast("long").alias("n"))
+    rows = rows.groupBy("path", "sheet", "content").agg(F.sum("n").alias("n")).join(files, "path")
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.when(F.col("previous_path").isNotNull(), F.col("path")).alias("of"), F.col("n").alias("now"), none.alias("before")),
+        F.struct(F.col("next_path").alias("of"), none.alias("now"), F.col("n").alias("before")),
+    )
+    both = rows.select("sheet", "content", F.inline(sides)).where("of is not null").groupBy("of", "sheet", "content")
+    both = both.agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    totals = both.groupBy(F.col("of").alias("path"), "sheet").agg(
+        F.sum("before").alias("rows_before"), F.sum("now").alias("rows_now"), F.sum(F.least("now", "before")).alias("kept")
+    )
+    return totals.join(files, "path").select(
+        "path", "previous_path", "sheet", "rows_before", "rows_now", "kept",
+        (F.col("rows_now") - F.col("kept")).alias("added"), (F.col("rows_before") - F.col("kept")).alias("removed"),
+    )

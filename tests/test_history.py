@@ -7,7 +7,8 @@ import random
 import pytest
 
 from staffgap.functions import store_key
-from staffgap.operators import history, leaves, stores, titles
+from staffgap.operators import history, leaves, people, stores, titles
+from staffgap.sources.cells import export_changes
 
 D = dt.date
 SNAPSHOTS = "source_row long, snapshot_date date, identificador string, nombre string, grupo string, cargo string, tipo string, turno string"
@@ -141,3 +142,49 @@ def test_nominal_fte_vs_hours(spark):
     found = {r["title"]: tuple(r)[1:] for r in titles.nominal_fte_vs_hours(master, title_map, composition).collect()}
     assert found == {"PART": (0.5, 3, pytest.approx((0.5 + 0.25 + 1) / 3)), "": (1.0, 1, 1.0), "EXACT": (0.1234567, 1, 0.75)}
     assert {r["title"]: r["nominal_fte"] for r in titles.title_nominal_fte(master.selectExpr("upper(trim(cargo)) as title"), title_map, composition).collect()}["EXACT"] == 0.1234567
+
+
+def test_hire_cohort_retention(spark):
+    at = lambda *day: dt.datetime(*day, 9)
+    hires = spark.createDataFrame([
+        ("1", at(2025, 10, 1)), ("1", at(2025, 10, 1)), ("1", at(2025, 10, 31)), ("2", at(2025, 10, 5)), ("3", at(2025, 10, 6)), ("", at(2025, 10, 1)),
+        ("4", None), ("5", at(2025, 12, 31)), ("6", at(2026, 1, 2)), ("7", at(2026, 2, 6)),
+    ], "person_id string, hired_at timestamp_ntz")
+    terminations = spark.createDataFrame([
+        ("1", at(2025, 10, 31)), ("1", at(2025, 12, 30)), ("2", at(2025, 10, 5)), ("2", None), ("3", at(2025, 12, 6)), ("", at(2025, 10, 2)), ("5", at(2026, 1, 30)),
+    ], "person_id string, terminated_at timestamp_ntz")
+    found = sorted(map(tuple, people.hire_cohort_retention(hires, terminations, D(2026, 2, 5)).collect()))
+    # The first hire of 1 lasts 30 days, the second 60; that of 3 lasts 61 and that of 2 has no end.
+    assert found == [(D(2025, 10, 1), 30, 4, 3), (D(2025, 10, 1), 60, 4, 2), (D(2025, 10, 1), 90, 4, 1), (D(2025, 12, 1), 30, 1, 0)]
+
+
+def test_late_leave_restatement(spark):
+    roster = spark.createDataFrame([("1",), ("2",), ("2",), ("3",), ("",)], "person_id string")
+    rows = [
+        # Entered two days late; on its last day a longer vacation counts instead.
+        (1, "1", "LICENCIA", D(2026, 1, 10), D(2026, 1, 31), D(2026, 2, 2)), (2, "1", "VACACIONES", D(2026, 1, 31), D(2026, 3, 1), None),
+        (3, "2", "LICENCIA", D(2026, 1, 29), D(2026, 2, 20), D(2026, 1, 30)), (4, "2", "PERMISO", D(2026, 1, 29), D(2026, 1, 29), None),
+        (5, "3", "LICENCIA", D(2026, 1, 1), None, None), (6, "", "LICENCIA", D(2026, 1, 1), D(2026, 2, 28), None), (7, "9", "LICENCIA", D(2026, 1, 1), D(2026, 2, 28), None),
+    ]
+    made = spark.createDataFrame(
+        [(*x[:5], (x[4] - x[3]).days + 1 if x[4] else None, x[5]) for x in rows],
+        "source_row long, person_id string, leave_type string, start_date date, end_date date, duration_days int, registered date",
+    )
+    found = {r["day"].day: tuple(r)[1:] for r in leaves.late_leave_restatement(roster, made, D(2026, 2, 1), days=5).collect()}
+    # reported, actual, missed
+    assert found == {28: (0, 1, 1), 29: (0, 2, 2), 30: (1, 2, 1), 31: (1, 1, 0), 1: (1, 1, 0)}
+
+
+def test_export_changes(spark):
+    row = lambda path, sheet, at, *values: [(path, sheet, 0, at, col, "text", value) for col, value in enumerate(values)]
+    one, two, three = "/in/PermisosAsignados_1.xlsx", "/in/PermisosAsignados_2.xlsx", "/in/PermisosAsignados_3.xlsx"
+    cells = [
+        *row(one, "a", 0, "x", "y"), *row(one, "a", 1, "x", "y"), *row(one, "a", 2, "x", None), *row(one, "b", 0, "1"),
+        *row(two, "a", 5, "x", "y"), *row(two, "a", 6, None, "x"), *row(two, "c", 0, None), *row(two, "a", 7, "x"),
+        *row(three, "a", 0, "x", "y"), *row("/in/GestionAsistencia_1.xlsx", "a", 0, "x"), *row("/in/other.xlsx", "a", 0, "x"),
+    ]
+    made = spark.createDataFrame(cells, "path string, sheet string, sheet_index int, row long, col int, kind string, value string")
+    # before, now, kept, added, removed
+    assert {(r["path"], r["sheet"]): tuple(r)[3:] for r in export_changes(made).collect()} == {
+        (two, "a"): (3, 3, 2, 1, 1), (two, "b"): (1, 0, 0, 0, 1), (two, "c"): (0, 0, 0, 0, 0), (three, "a"): (3, 1, 1, 0, 2), (three, "c"): (0, 0, 0, 0, 0),
+    }
