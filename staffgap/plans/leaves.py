@@ -11,7 +11,7 @@ from staffgap.operators import leaves as ops
 from staffgap.operators.stores import roster_keys
 from staffgap.sources import tables as t
 from staffgap.sources.tables import read_table
-from staffgap.sources.workspace import run_folder
+from staffgap.sources.workspace import run_folder, write_once
 
 DEFAULT_RULES = StaffingRules()
 
@@ -90,6 +90,7 @@ def late_leave_restatement(spark: SparkSession, root: str, rules: StaffingRules
     """Per day of the past year, long medical leaves that its report didn't know yet."""
     register = read_table(spark, root, t.LEAVES, spread=True)
     entered = F.to_date("registrado_en").alias("registered")
-    leaves = clean.typed_leaves(register, entered).where("start_date is not null")
+    # Two steps read the leaves; written once, their dates are parsed once.
+    leaves = write_once(clean.typed_leaves(register, entered), "typed-leaves").where("start_date is not null")
     roster = roster_keys(read_table(spark, root, t.ROSTER), rules)
     return ops.late_leave_restatement(roster.select("person_id"), leaves, rules.as_of, rules=rules)
