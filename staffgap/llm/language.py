@@ -95,20 +95,25 @@ class LanguageNetwork:
         return states, scores
 
     def train(self, texts: list[str], labels: list[str], steps: int = 300, batch: int = 256, length: int = 64, rate: float = 0.02, seed: int = 6) -> None:
-        """Fit to random passages of the texts, each byte with its text's language."""
+        """Fit to random passages of the texts, each byte with its text's language.
+        Shorter texts are filled up with zeros, which teach nothing."""
         rng = np.random.default_rng(seed)
         raw = [text.encode("utf-8", "replace") for text in texts]
-        known = [(np.frombuffer(x, np.uint8), self.languages.index(y)) for x, y in zip(raw, labels, strict=True) if len(x) >= length]
+        known = [(np.frombuffer(x, np.uint8), self.languages.index(y)) for x, y in zip(raw, labels, strict=True) if x]
         parts = {"f": self.forward.weights, "b": self.backward.weights, "o": self.weights}
         means = {(p, k): [np.zeros_like(w), np.zeros_like(w)] for p, ws in parts.items() for k, w in ws.items()}
         for step in range(1, steps + 1 if known else 1):
             chosen = [known[k] for k in rng.integers(len(known), size=batch)]
-            starts = [rng.integers(len(x) - length + 1) for x, _ in chosen]
-            read = np.stack([x[a : a + length] for (x, _), a in zip(chosen, starts)], axis=1)
+            starts = [rng.integers(max(len(x) - length, 0) + 1) for x, _ in chosen]
+            read = np.zeros((length, batch), np.uint8)
+            for k, ((x, _), a) in enumerate(zip(chosen, starts)):
+                read[: len(x) - a, k] = x[a : a + length]
+            filled = np.arange(length)[:, None] < [len(x) for x, _ in chosen]
             kept: tuple[list, list] = ([], [])
             states, wrong = self._label(read, kept)
             wrong[:, [y for _, y in chosen], np.arange(batch)] -= 1
-            wrong /= wrong.shape[0] * batch
+            wrong *= filled[:, None, :] / filled.sum()
+            wrong = wrong.astype(np.float32)
             back = self.weights["out"].T @ wrong
             found = {
                 "f": self.forward.learn(read, kept[0], back[:, :UNITS]),
@@ -145,6 +150,11 @@ def training_texts(docs: DataFrame, usable: Column, per_language: int, chars: in
     """Passages of up to ``chars`` characters from ``per_language`` documents of each language, with it."""
     ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    # The smallest hashes are wanted; far more than enough lie below this share of all, so that
+    # few rows of a language meet in its task.
+    rows = chosen.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows"))
+    share = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = chosen.join(rows, (F.col("lang") == F.col("_lang")) & (share * F.col("_rows") <= 2 * per_language + 100))
     chosen = chosen.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - chars, F.lit(1)))
     rows = docs.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id")

@@ -2,8 +2,8 @@
 
 The automaton holds every run of words that occurs in the templates. Reading a
 text word by word, it knows at each place the longest run ending there that a
-template holds too. Long matches in the same template that follow each other
-closely form a span, and a span that covers enough of the template gives the
+template holds too. Long matches that follow each other closely, in the order in
+which the template has them, form a span, and a span that covers enough of the template gives the
 text its label. Where spans of several templates overlap, the one with the most
 matched words counts, as licences share much of their wording. A text is read once, whatever the number of templates.
 """
@@ -52,6 +52,21 @@ TEMPLATES = (
     ("redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
+    ("made available under the terms of the eclipse public license 2 0", "epl-2"),
+    ("licensed under the bsd 3 clause license", "bsd"),
+    ("licensed under the bsd 2 clause license", "bsd"),
+    ("licensed under the gnu gpl v3", "gpl"),
+    ("spdx license identifier mit", "mit"),
+    ("spdx license identifier apache 2 0", "apache-2"),
+    ("spdx license identifier gpl 2 0", "gpl"),
+    ("spdx license identifier gpl 3 0", "gpl"),
+    ("spdx license identifier lgpl 3 0", "lgpl"),
+    ("spdx license identifier agpl 3 0", "agpl"),
+    ("spdx license identifier bsd 2 clause", "bsd"),
+    ("spdx license identifier bsd 3 clause", "bsd"),
+    ("spdx license identifier mpl 2 0", "mpl-2"),
+    ("spdx license identifier epl 2 0", "epl-2"),
+    ("spdx license identifier isc", "isc"),
 )
 
 # ASCII characters other than letters and digits end a word.
@@ -110,6 +125,11 @@ class Automaton:
                 state = self.link[state]
 
 
+def _place(words: list[int], run: list[int], start: int) -> int | None:
+    """Where ``run`` first stands in ``words`` from ``start`` on."""
+    return next((k for k in range(start, len(words) - len(run) + 1) if words[k : k + len(run)] == run), None)
+
+
 class LicenceFinder:
     """Finds phrases and template spans in texts."""
 
@@ -156,26 +176,28 @@ class LicenceFinder:
                     places.append((at + 1 - len(phrase), label))
         if length >= self.least_words:
             matches.append((len(numbers) - length, len(numbers), state))
-        return {"n_words": len(numbers), "places": places, "spans": self._spans(matches)}
+        return {"n_words": len(numbers), "places": places, "spans": self._spans(numbers, matches)}
 
-    def _spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chains of matches in one template that cover enough of it, without those that
+    def _spans(self, numbers: list[int | None], matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
+        """Chains of matches in one template, in its order, that cover enough of it, without those that
         overlap a chain of another licence with more matched words."""
         spans = []
         for k, (words, label) in enumerate(self.templates if matches else ()):
-            start = end = covered = None
+            start = end = covered = reached = None
             chains = []
             for a, b, state in matches:
                 if not self.automaton.templates[state] >> k & 1:
                     continue
-                if end is not None and a <= end + self.gap:
-                    covered += b - max(a, end)
-                    end = b
+                # Each word of the template counts once, so a chain goes on behind what it has reached.
+                more = numbers[max(a, end) : b] if end is not None and a <= end + self.gap else None
+                place = _place(words, more, reached) if more else None
+                if place is not None:
+                    covered, end, reached = covered + len(more), b, place + len(more)
                 else:
                     chains.append((start, end, covered))
-                    start, end, covered = a, b, b - a
+                    start, end, covered, reached = a, b, b - a, _place(words, numbers[a:b], 0) + b - a
             for start, end, covered in [*chains, (start, end, covered)]:
-                if covered is not None and covered >= self.least_cover * len(words):
+                if covered is not None and covered > self.least_cover * len(words):
                     spans.append((covered, covered / len(words), start, end, label))
         kept = []
         for covered, share, start, end, label in sorted(spans, key=lambda x: (-x[0], -x[1], x[2:])):

@@ -3,7 +3,7 @@
 The patterns find well-known forms. The field tags tokens as the beginning or
 inside of a secret or as outside, from their shape, the words beside them and
 what kind of text holds them, and so finds secrets of other forms. It learns
-from texts in which the patterns have marked secrets. A token without a digit is always
+from texts in which the patterns have marked secrets. Words of plain letters are always
 outside; that cuts a text into short runs of other tokens, for each of which
 the best tags are found on their own without changing the text's best tags.
 """
@@ -28,9 +28,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-# A token that could be part of a secret: characters of keys, with a digit.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*")
+# A token that could be part of a secret: characters of keys with a digit, with capitals
+# after small letters, or after a sign that gives a value.
+TOKEN = re.compile(
+    r"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*|(?=[A-Za-z+/_-]{8})(?:[A-Z+/_-]*+[a-z+/_-]++[A-Z]){2}[A-Za-z+/_-]*"""
+    r"""|(?:(?<=[=:])|(?<=[=:]["'\x20])|(?<=[=:]\x20["']))[A-Za-z+/_-]{8,})"""
+)
 WORD_BEFORE = re.compile(r"([^\W\d_]+)\W*$")
+WORD_AFTER = re.compile(r"\W*([^\W\d_]+)")
 CONTEXT = 40
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -59,14 +64,15 @@ def _shape(token: str) -> list[str]:
 
 
 def runs(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
-    """Runs of neighbouring tokens with a digit: their spans and numbered features."""
+    """Runs of neighbouring tokens that could be secrets: their spans and numbered features."""
     found = [m.span() for m in TOKEN.finditer(text)]
     dense = f"text {min(200 * len(found) // (len(text) + 1), 4)} {text.count('=') * 200 > len(text)}" if found else ""
     result, last = [], None
     for a, b in found:
         before = text[max(0, a - CONTEXT) : a]
         word = WORD_BEFORE.search(before)
-        names = [*_shape(text[a:b]), f"word {word[1].lower() if word else ''}", f"left {before[-2:].strip()}",
+        after = WORD_AFTER.match(text, b, b + CONTEXT)
+        names = [*_shape(text[a:b]), f"word {word[1].lower() if word else ''}", f"after {after[1].lower() if after else ''}", f"left {before[-2:].strip()}",
                  f"right {text[b : b + 1].strip()}", dense]
         numbers = [zlib.crc32(name.encode("utf-8", "replace")) % FEATURES for name in names]
         # Tokens with at most one sign and no space between them are neighbours.
