@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffgap.config import StaffingRules
 from staffgap.operators import feeds as clean
+from staffgap.operators import identities
 from staffgap.operators import people as ops
 from staffgap.operators.relational import decimals_to_double
 from staffgap.sources import tables as t
@@ -55,6 +56,12 @@ def people_missing_from_hr_master(spark: SparkSession, root: str) -> DataFrame:
     return ops.people_missing_from_hr_master(read_table(spark, root, t.ROSTER), read_table(spark, root, t.HR_MASTER))
 
 
+def person_identity_map(spark: SparkSession, root: str) -> DataFrame:
+    """One identity for all spellings of a person's ID in the rosters and the HR master."""
+    tables = ((t.ROSTER, "identificador"), (t.SNAPSHOTS, "identificador"), (t.HR_MASTER, "rut"))
+    return identities.person_identity_map(*((read_table(spark, root, name), column) for name, column in tables))
+
+
 def leavers_on_roster(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Roster people terminated by the snapshot date and not rehired since."""
     return ops.leavers_on_roster(

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from staffgap.config import StaffingRules
 from staffgap.functions.numbers import FTE_TYPE
 from staffgap.operators import diagnostics as diag
-from staffgap.operators import staffing
+from staffgap.operators import staffing, transfers
 from staffgap.operators.leaves import is_medical
 from staffgap.operators.relational import decimals_to_double, keep_first_ranked
 from staffgap.plans import daily
 from staffgap.sources.exports import chosen_cells, workbook_feeds
-from staffgap.sources.tables import read_feeds
+from staffgap.sources import tables as t
+from staffgap.sources.tables import read_feeds, read_table
 from staffgap.sources.workspace import new_write_id, run_folder
 
 DEFAULT_RULES = StaffingRules()
@@ -182,6 +183,12 @@ def store_fte_summary(spark: SparkSession, root: str, rules: StaffingRules = DEF
     return decimals_to_double(daily.store_summary(load(spark, root, rules), rules))
 
 
+def staff_transfer_plan(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """Which overstaffed stores could lend FTE to which understaffed ones of their zone."""
+    zones = transfers.store_zones(read_table(spark, root, t.BUDGET))
+    return decimals_to_double(transfers.staff_transfer_plan(daily.store_summary(load(spark, root, rules), rules), zones))
+
+
 def store_fte_pivot(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Gap, actual and authorized FTE summed by cost center and store name."""
     return decimals_to_double(daily.store_pivot(load(spark, root, rules), rules))
