@@ -64,9 +64,8 @@ def override_state(hr_master: DataFrame) -> DataFrame:
 
 def _stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None, source: str | None):
     schema = read_table(spark, root, table).schema
-    if source is None:
-        return file_stream(spark, root, schema, f"{table}.parquet", files_per_batch)
-    return file_stream(spark, source, schema, None, files_per_batch)
+    # A table is one file or a folder of files. As a pattern, its path stands for either; a plain one must be a folder.
+    return file_stream(spark, source or f"{root.rstrip('/')}/{{{table}.parquet}}", schema, files_per_batch)
 
 
 def stream_chosen_leave(

@@ -32,14 +32,10 @@ def file_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
-    file_glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching
-    ``file_glob``) as a stream, ``files_per_batch`` files per micro-batch."""
+    """Parquet files arriving in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -68,6 +68,17 @@ def test_store_gap_stream_matches_batch_summary(spark, small_root):
     assert as_bag(streamed.collect()) == as_bag(report.store_fte_summary(spark, small_root).collect())
 
 
+def test_streams_read_tables_stored_as_folders(spark, small_root, tmp_path):
+    root = str(tmp_path)
+    for name in ("staff_roster", "hr_master", "hire_records", "termination_records", "leave_records",
+                 "budget_monthly", "title_map", "fte_composition"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (streams.stream_chosen_leave, streams.leave_registration_lag, streams.stream_store_fte_gap):
+        assert as_bag(job(spark, root).collect()) == as_bag(job(spark, small_root).collect())
+    partly = streams.stream_chosen_leave(spark, root, files_per_batch=1)
+    assert as_bag(partly.collect()) == as_bag(batch_leaves.chosen_leave(spark, small_root).select(*partly.columns).collect())
+
+
 def test_first_store_gap_knows_overrides(spark, small_root):
     output = tempfile.mkdtemp(prefix="staffgap-gap-")
     last = streams.stream_store_fte_gap(spark, small_root, output=output)
