@@ -15,6 +15,9 @@ from staffgap.sources.workspace import run_folder, write_once
 
 DEFAULT_RULES = StaffingRules()
 
+# Tasks that share the leaves of one split of the register, which take far more room in memory than in its file.
+TASKS_PER_SPLIT = 8
+
 
 def _leaves(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_leaves(read_table(spark, root, t.LEAVES, spread=True))
@@ -57,7 +60,8 @@ def leave_episodes(spark: SparkSession, root: str, rules: StaffingRules = DEFAUL
 
 def monthly_leave_days(spark: SparkSession, root: str, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Leave days per calendar month and category."""
-    return ops.monthly_leave_days(_leaves(spark, root), rules)
+    splits = read_table(spark, root, t.LEAVES).rdd.getNumPartitions()
+    return ops.monthly_leave_days(_leaves(spark, root), rules, tasks=max(TASKS_PER_SPLIT * splits, spark.sparkContext.defaultParallelism))
 
 
 def approx_leave_duration_quantiles(
