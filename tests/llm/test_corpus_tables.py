@@ -267,7 +267,6 @@ def plain_word_pair_model(texts):
         return {key: cut[min(c, 3) - 1] for key, c in counts.items()}
 
     off_words, off_pairs = discounts(words), discounts(pairs)
-    off_pairs.update({pair: 1.0 for pair, n in pairs.items() if n == 1})
     total = sum(words.values())
 
     def of_word(word):
