@@ -196,6 +196,17 @@ def person_detail(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> Da
     return with_fte(base, feeds, rules).select(*base.columns, *DETAIL_COLUMNS)
 
 
+def detail_of_people(people: DataFrame, feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
+    """The same table as :func:`person_detail`, from the rows of :func:`person_fte`
+    where they are at hand: only the hire and termination records are joined."""
+    hires, terminations = employment_records(feeds, rules)
+    known = F.col("person_id") != ""
+    df = staffing.attach_hires(people, hires.where(known))
+    df = staffing.attach_terminations(df, terminations.where(known))
+    weight = F.when(F.col("person_id") == "", F.col("weight")).otherwise(F.lit(1)).cast("long")
+    return df.withColumn("weight", weight).select(*_roster_columns(feeds.roster), *BASE_COLUMNS, *DETAIL_COLUMNS)
+
+
 def store_totals(feeds: CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DataFrame:
     """Distinct people and summed actual FTE per cost center of the detail."""
     return staffing.store_totals(person_fte(feeds, rules), weight="weight", blank_heads=rules.drop_blank_ids)

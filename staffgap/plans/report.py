@@ -19,7 +19,7 @@ from staffgap.plans import daily
 from staffgap.sources.exports import chosen_cells, workbook_feeds
 from staffgap.sources import tables as t
 from staffgap.sources.tables import read_feeds, read_table
-from staffgap.sources.workspace import new_write_id, run_folder
+from staffgap.sources.workspace import new_write_id, run_folder, write_once
 
 DEFAULT_RULES = StaffingRules()
 REPORT_TABLES = ("person_detail", "store_summary", "store_pivot")
@@ -49,7 +49,7 @@ class DailyReport:
 
 
 def diagnostics(people: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Checks printed with every report, computed on the weighted table of people's titles."""
+    """Checks printed with every report, computed on the weighted table of people."""
     return {
         "top_unmapped_titles": diag.top_unmapped_titles(people, rules.top_unmapped),
         "nominal_fte_describe": diag.describe_measure(people, "nominal_fte"),
@@ -58,17 +58,26 @@ def diagnostics(people: DataFrame, rules: StaffingRules = DEFAULT_RULES) -> dict
     }
 
 
-def build_daily_report(feeds: daily.CleanFeeds, rules: StaffingRules = DEFAULT_RULES) -> DailyReport:
-    """Lazy plans for the report of ``rules.as_of``."""
-    people = daily.person_fte(feeds, rules)
+def build_daily_report(
+    feeds: daily.CleanFeeds, rules: StaffingRules = DEFAULT_RULES, titles: DataFrame | None = None
+) -> DailyReport:
+    """The report of ``rules.as_of``.
+
+    All its tables come from one table of people, which is written once: each of
+    its joins may send a lookup table through the driver. ``titles`` is the table of
+    people's titles, for callers that build reports of several dates from it.
+    """
+    if titles is None:
+        titles = daily.person_titles(feeds, rules)
+    people = write_once(daily.with_fte(titles, feeds, rules), "report_people")
     totals = staffing.store_totals(people, weight="weight", blank_heads=rules.drop_blank_ids)
     summary = staffing.sort_by_store(staffing.store_summary(totals, feeds.budget))
     return DailyReport(
         as_of=rules.as_of,
-        person_detail=daily.person_detail(feeds, rules),
+        person_detail=daily.detail_of_people(people, feeds, rules),
         store_summary=summary,
         store_pivot=staffing.store_pivot(summary),
-        diagnostics=diagnostics(daily.person_titles(feeds, rules), rules),
+        diagnostics=diagnostics(people, rules),
     )
 
 

@@ -1,7 +1,28 @@
 """What large exports cost: joins of a report, and tasks that share the leave register."""
 
+import pytest
+
+from staffgap.config import StaffingRules
 from staffgap.functions.dates import to_date_dayfirst
 from staffgap.operators.leaves import monthly_leave_days
+from staffgap.plans import daily, report
+from tests.compare import as_bag
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("changes", [{}, {"latest_dates_only": True}])
+def test_report_joins_people_once(spark, small_root, changes):
+    rules = StaffingRules().with_(**changes)
+    feeds = report.load(spark, small_root, rules)
+    built = report.build_daily_report(feeds, rules)
+    # Hires and terminations for the detail, the budget for the summary; all else is in the table of people.
+    assert plan(built.person_detail).count("Join ") == 2
+    assert plan(built.store_summary).count("Join ") <= 2
+    assert not any("Join " in plan(x) for x in built.diagnostics.values())
+    assert as_bag(built.person_detail.collect()) == as_bag(daily.person_detail(feeds, rules).collect())
 
 
 def test_leaves_of_a_person_share_a_task(spark):
