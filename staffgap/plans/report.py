@@ -234,8 +234,9 @@ def daily_report_sink(spark: SparkSession, root: str, rules: StaffingRules = DEF
     feeds = daily.stage_feeds(load(spark, root, rules), run_folder(spark, "daily_report_sink_feeds"))
     output = run_folder(spark, "daily_report_sink")
     previous = rules.with_(as_of=rules.as_of - dt.timedelta(days=1))
+    titles = write_once(daily.person_titles(feeds, rules), "report_titles")
     for run in (rules, previous, rules):
-        report = build_daily_report(feeds, run)
+        report = build_daily_report(feeds, run, titles)
         write_report(report.tables(), output, run.as_of)
     parts = [
         read_report(spark, output, name).groupBy("as_of").agg(F.count(F.lit(1)).alias("rows"))
