@@ -13,7 +13,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("changes", [{}, {"latest_dates_only": True}])
+@pytest.mark.parametrize("changes", [{}, {"drop_blank_ids": True}, {"latest_dates_only": True}])
 def test_report_joins_people_once(spark, small_root, changes):
     rules = StaffingRules().with_(**changes)
     feeds = report.load(spark, small_root, rules)
