@@ -6,6 +6,8 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,6 +305,15 @@ def test_perplexities_equal_a_plain_model(spark, monkeypatch, common):
         assert found[k]["perplexity"] == pytest.approx(np.exp(-np.mean(logs)))
 
 
+def test_texts_are_taken_in_small_pieces():
+    texts = pa.array(["word " * 5_000, None, ""] * 200)
+    pieces = list(quality._chunks(texts))
+    assert pa.concat_arrays([piece for _, piece in pieces]).equals(texts)
+    assert [start for start, _ in pieces] == [0, *np.cumsum([len(piece) for _, piece in pieces])[:-1]]
+    # Their words and pairs take many times the memory of the text.
+    assert max(pc.sum(pc.binary_length(piece)).as_py() for _, piece in pieces) < 1_100_000
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = make_docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
