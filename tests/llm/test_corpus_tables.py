@@ -1,6 +1,8 @@
 """Corpus operators on small made-up tables, held against brute force."""
 
+import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from staffgap.llm import decontamination, neighbours, packing, quality, sharding, simhash, token_files
+from staffgap.llm import decontamination, neighbours, packing, quality, sharding, simhash, tables, token_files
 from staffgap.llm.text_encoding import TextEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, _id string, component_id string"
@@ -314,6 +316,37 @@ def test_texts_are_taken_in_small_pieces():
     assert max(pc.sum(pc.binary_length(piece)).as_py() for _, piece in pieces) < 1_100_000
 
 
+def test_hashes_of_texts_take_half_the_room_of_rows():
+    grams = np.sort(np.random.default_rng(9).integers(-(2**63), 2**63 - 1, 100_000))
+    short = quality._short(grams)
+    shares = list(quality._shares(short, 7))
+    packed = [quality._packed(short[own]) for _, own in shares]
+    assert [part for part, _ in shares] == list(range(7))
+    assert (np.concatenate([quality._unpacked(data) for data in packed]) == short).all()
+    assert sum(pa.Codec("lz4").compress(data).size for data in packed) < 5 * grams.size
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    used = lambda: sum(disk.getAllFiles().apply(k).length() for k in range(disk.getAllFiles().size()))
+    before = used()
+    table = tables.stage(spark.range(300_000).groupBy(F.xxhash64("id").alias("key")).count(), "test-table")
+    for _ in range(50):
+        if used() < before + 500_000:
+            break
+        time.sleep(0.2)
+    assert used() < before + 500_000 and table.count() == 300_000
+
+
+def test_only_own_tables_are_discarded(spark, tmp_path):
+    own, other = tables.stage(spark.range(5), "test-table"), str(tmp_path / "other")
+    spark.range(3).write.parquet(other)
+    folder = own.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    assert os.path.isdir(folder)
+    tables.discard(own.union(spark.read.parquet(other)))
+    assert not os.path.exists(folder) and spark.read.parquet(other).count() == 3
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = make_docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
